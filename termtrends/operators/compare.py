@@ -121,3 +121,69 @@ def length_stats(posts: DataFrame) -> DataFrame:
         F.min(F.when(F.col("cum") >= 0.5 * F.col("tot"), F.col("length"))).alias("median_length"),
         F.min(F.when(F.col("cum") >= 0.9 * F.col("tot"), F.col("length"))).alias("p90_length"),
         F.max("length").alias("max_length"))
+
+
+def _scoped_terms_sql(*keywords: str) -> str:
+    from termtrends.operators.terms import terms_sql
+    from termtrends.sources.dumps import POSTS_SQL
+    cond = " AND ".join(f"contains(text, '{k}')" for k in keywords)
+    return f"""
+WITH scope AS (SELECT * FROM ({POSTS_SQL}) p
+               WHERE (platform = 'Twitter' OR (platform = 'Reddit' AND popularity >= 100)) AND {cond}),
+terms AS ({terms_sql('scope')}),
+counts AS (SELECT platform, term, count(*) AS n FROM terms GROUP BY platform, term),
+ranked AS (SELECT platform, term, n,
+                  row_number() OVER (PARTITION BY platform ORDER BY n DESC, term) AS rank FROM counts)"""
+
+
+def _cooccurring_sql() -> str:
+    return _scoped_terms_sql("netbill", "kestrova") + """,
+lists AS (SELECT platform, CAST(rank AS INTEGER) AS rank, term, n FROM ranked
+          WHERE rank <= 1000 AND term <> 'kestrova')"""
+
+
+# DuckDB SQL stating what the comparison jobs return with default parameters.
+KEYWORD_TERMS_SQL = _scoped_terms_sql("netbill") + """
+SELECT platform, CAST(rank AS INTEGER) AS rank, term, n FROM ranked WHERE rank <= 20"""
+COOCCURRING_TERMS_SQL = _cooccurring_sql() + "\nSELECT * FROM lists"
+COMBINE_TERM_COUNTS_SQL = _cooccurring_sql() + "\nSELECT term, CAST(sum(n) AS BIGINT) AS n FROM lists GROUP BY term"
+COOCCURRENCE_TABLE_SQL = _cooccurring_sql() + """
+SELECT term, CAST(coalesce(sum(n) FILTER (WHERE platform = 'Reddit'), 0) AS BIGINT) AS reddit,
+       CAST(coalesce(sum(n) FILTER (WHERE platform = 'Twitter'), 0) AS BIGINT) AS twitter
+FROM lists GROUP BY term"""
+UNIQUE_TERMS_SQL = _scoped_terms_sql("netbill") + """,
+lists AS (SELECT * FROM ranked WHERE rank <= 100),
+missing AS (SELECT l.* FROM lists l WHERE NOT EXISTS (
+  SELECT 1 FROM lists o WHERE o.term = l.term AND o.platform <> l.platform))
+SELECT platform, term, CAST(rank AS BIGINT) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY platform ORDER BY rank) AS pos FROM missing) x WHERE pos <= 20"""
+
+
+def _lengths_sql() -> str:
+    from termtrends.sources.dumps import POSTS_SQL
+    return f"""
+WITH lengths AS (
+  SELECT platform,
+         length(text) + length(regexp_replace(text, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')) AS length
+  FROM ({POSTS_SQL}) p WHERE text <> '[deleted]'),
+hist AS (
+  SELECT platform, CAST(floor((length + 2) / 5) * 5 AS BIGINT) AS length_bucket,
+         CAST(sum(CASE WHEN platform = 'Twitter' AND length > 140 THEN 0 ELSE 1 END) AS BIGINT) AS n
+  FROM lengths GROUP BY ALL),
+kept AS (SELECT platform, length_bucket, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY platform ORDER BY length_bucket) AS pos FROM hist) h
+  WHERE pos <= 1000)"""
+
+
+LENGTH_HISTOGRAM_SQL = _lengths_sql() + "\nSELECT * FROM kept"
+LENGTH_COMPARISON_SQL = _lengths_sql() + """
+SELECT CAST(g.b AS BIGINT) AS length_bucket,
+       CAST(coalesce((SELECT n FROM kept WHERE platform = 'Reddit' AND length_bucket = g.b), 0) AS BIGINT) AS reddit,
+       CAST(CASE WHEN g.b > 140 THEN 0 ELSE
+            coalesce((SELECT n FROM kept WHERE platform = 'Twitter' AND length_bucket = g.b), 0) END AS BIGINT) AS twitter
+FROM (SELECT range * 5 AS b FROM range(1, 101)) g"""
+LENGTH_STATS_SQL = _lengths_sql() + """
+SELECT platform, count(*) AS posts, CAST(avg(length) AS DOUBLE) AS mean_length,
+       CAST(quantile_disc(length, 0.5) AS BIGINT) AS median_length,
+       CAST(quantile_disc(length, 0.9) AS BIGINT) AS p90_length, CAST(max(length) AS BIGINT) AS max_length
+FROM lengths GROUP BY platform"""

@@ -82,3 +82,24 @@ def sample_exact(df: DataFrame, n: int = 100000, seed: int = 4372,
         fraction = min(1.0, fraction * 2.0)
     order = [F.col("_sample_hash")] + [F.col(c).asc_nulls_first() for c in cols]
     return cut.orderBy(*order).limit(n).drop("_sample_hash")
+
+
+def _over_posts(where: str, extra: str = "") -> str:
+    from termtrends.sources.dumps import POSTS_SQL
+    return f"SELECT text, created_at, platform, popularity{extra} FROM ({POSTS_SQL}) p WHERE {where}"
+
+
+# DuckDB SQL stating what the filters return with their default parameters.
+POPULAR_POSTS_SQL = _over_posts("popularity >= 100")
+KEYWORD_POSTS_SQL = _over_posts("contains(text, 'netbill')")
+YEAR_POSTS_SQL = _over_posts("platform = 'Twitter' AND contains(created_at, '2012')")
+DROP_DELETED_POSTS_SQL = _over_posts("text <> '[deleted]'")
+EPOCH_SPLIT_SQL = f"""
+SELECT * FROM (
+  SELECT text, created_at, platform, popularity,
+         CASE WHEN secs < 1359529600 THEN 'before' WHEN secs > 1359529600 THEN 'after' END AS period
+  FROM (SELECT *, CASE WHEN regexp_full_match(created_at, '[0-9]+([.][0-9]+)?')
+                       THEN TRY_CAST(created_at AS DECIMAL(38, 9)) END AS secs
+        FROM ({_over_posts("platform = 'Reddit'")}) r) s) l
+WHERE period IS NOT NULL
+"""

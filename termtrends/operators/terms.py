@@ -112,3 +112,58 @@ def mention_counts(timed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("c"))
     return per_post.groupBy("platform", "handle").agg(
         F.sum("c").cast("bigint").alias("mentions"), F.count(F.lit(1)).alias("posts"))
+
+
+def terms_sql(source: str, keep: tuple[str, ...] = ("platform",), strip_newlines: bool = False) -> str:
+    """DuckDB SQL for the term occurrences of the posts in ``source``.
+
+    DuckDB lower-cases U+0130 to a plain 'i'; the full Unicode mapping that
+    Spark applies gives 'i' followed by U+0307, so that is spelled out.
+    """
+    deleted = "'.,' || chr(10)" if strip_newlines else "'.,'"
+    cols = "".join(f"{c}, " for c in keep)
+    return f"""
+SELECT {cols}tok AS term FROM (
+  SELECT {cols}unnest(string_split(regexp_replace(translate(lower(replace(text, chr(304), 'i' || chr(775))), {deleted}, ''),
+         '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), ' ')) AS tok
+  FROM {source}) toks
+WHERE (length(tok) >= 2 OR strlen(tok) >= 4)
+  AND tok NOT IN (SELECT term FROM stop_terms WHERE term IS NOT NULL)
+"""
+
+
+def _posts_with(body: str) -> str:
+    from termtrends.sources.dumps import POSTS_SQL
+    return f"WITH posts AS ({POSTS_SQL}), terms AS ({terms_sql('posts')})\n{body}"
+
+
+# DuckDB SQL stating what the term jobs over the posts bag return.
+POST_TERMS_SQL = _posts_with("SELECT platform, term FROM terms")
+TERM_COUNTS_SQL = _posts_with("SELECT platform, term, count(*) AS n FROM terms GROUP BY platform, term")
+TOP_TERMS_SQL = _posts_with("""
+SELECT platform, CAST(rank AS INTEGER) AS rank, term, n FROM (
+  SELECT platform, term, n, row_number() OVER (PARTITION BY platform ORDER BY n DESC, term) AS rank
+  FROM (SELECT platform, term, count(*) AS n FROM terms GROUP BY platform, term) c) r
+WHERE rank <= 20""")
+TERM_RANKS_SQL = _posts_with("""
+SELECT platform, term, n, CAST(row_number() OVER (PARTITION BY platform ORDER BY n DESC, term) AS BIGINT) AS rank
+FROM (SELECT platform, term, count(*) AS n FROM terms GROUP BY platform, term) c""")
+POST_COUNTS_SQL = _posts_with("SELECT platform, count(*) AS n FROM posts GROUP BY platform")
+
+
+def _total_word_count_sql() -> str:
+    from termtrends.sources.dumps import POSTS_SQL
+    return (f"WITH posts AS ({POSTS_SQL}), terms AS ({terms_sql('posts', strip_newlines=True)})\n"
+            "SELECT platform, count(*) AS n FROM terms GROUP BY platform")
+
+
+TOTAL_WORD_COUNT_SQL = _total_word_count_sql()
+
+
+def _tweet_terms_view_sql() -> str:
+    from termtrends.sources.dumps import POSTS_SQL
+    return (f"WITH posts AS (SELECT * FROM ({POSTS_SQL}) p WHERE platform = 'Twitter')\n"
+            f"SELECT term AS text FROM ({terms_sql('posts', keep=())}) t")
+
+
+TWEET_TERMS_VIEW_SQL = _tweet_terms_view_sql()

@@ -107,3 +107,53 @@ def year_movers(tweets: DataFrame, stop_terms: DataFrame | None, year_before: st
 def emerging_terms(tweets: DataFrame, stop_terms: DataFrame | None, year_before: str = "2012",
                    year_after: str = "2014", k: int = 100) -> DataFrame:
     return emerging_from_lists(year_top_lists(tweets, stop_terms, year_before, year_after, k))
+
+
+def _year_lists_sql(a: str = "2012", b: str = "2014", k: int = 100) -> str:
+    from termtrends.operators.terms import terms_sql
+    from termtrends.sources.dumps import POSTS_SQL
+    return f"""
+WITH tweets AS (SELECT * FROM ({POSTS_SQL}) p WHERE platform = 'Twitter'),
+labelled AS (
+  SELECT 'before' AS period, text FROM tweets WHERE contains(created_at, '{a}')
+  UNION ALL
+  SELECT 'after' AS period, text FROM tweets WHERE contains(created_at, '{b}')),
+terms AS ({terms_sql('labelled', keep=('period',))}),
+counts AS (SELECT period, term, count(*) AS n FROM terms GROUP BY period, term),
+lists AS (
+  SELECT * FROM (SELECT period, term, n,
+                        row_number() OVER (PARTITION BY period ORDER BY n DESC, term) AS rank FROM counts) r
+  WHERE rank <= {k})"""
+
+
+def changes_sql(lists_sql: str) -> str:
+    return f"""{lists_sql},
+changes AS (
+  SELECT b.term, CAST(b.rank AS BIGINT) AS rank_before, CAST(coalesce(a.rank, 0) AS BIGINT) AS rank_after,
+         CAST(b.rank - coalesce(a.rank, 0) AS BIGINT) AS rank_change
+  FROM lists b LEFT JOIN lists a ON a.term = b.term AND a.period = 'after'
+  WHERE b.period = 'before')"""
+
+
+def movers_sql(lists_sql: str, m: int = 10) -> str:
+    return f"""{changes_sql(lists_sql)},
+kept AS (SELECT * FROM changes WHERE rank_after <> 0)
+SELECT * FROM (
+  SELECT 'down' AS direction,
+         CAST(row_number() OVER (ORDER BY rank_change, rank_before) AS INTEGER) AS position,
+         term, rank_before, rank_after, rank_change FROM kept) d WHERE position <= {m}
+UNION ALL
+SELECT * FROM (
+  SELECT 'up' AS direction,
+         CAST(row_number() OVER (ORDER BY rank_change DESC, rank_before DESC) AS INTEGER) AS position,
+         term, rank_before, rank_after, rank_change FROM kept) u WHERE position <= {m}
+"""
+
+
+# DuckDB SQL stating what the year-trend jobs return with default parameters.
+RANK_CHANGES_SQL = changes_sql(_year_lists_sql()) + "\nSELECT * FROM changes"
+TOP_MOVERS_SQL = movers_sql(_year_lists_sql())
+EMERGING_TERMS_SQL = _year_lists_sql() + """
+SELECT a.term, CAST(a.rank AS BIGINT) AS rank_after, a.n AS n_after FROM lists a
+WHERE a.period = 'after' AND a.term NOT IN (SELECT term FROM lists WHERE period = 'before')
+"""

@@ -58,3 +58,43 @@ def monthly_top_terms(timed: DataFrame, stop_terms: DataFrame | None, k: int = 2
     terms = post_terms(dated, stop_terms, keep=("platform", "month"))
     top = top_terms(term_counts(terms, by=("platform", "month")), k=k, by=("platform", "month"))
     return top.select("platform", "month", "rank", "term", "n")
+
+
+def _popular_terms_sql() -> str:
+    from termtrends.operators.terms import terms_sql
+    from termtrends.sources.dumps import POSTS_SQL
+    return f"""
+WITH scope AS (SELECT * FROM ({POSTS_SQL}) p WHERE platform = 'Reddit' AND popularity >= 100),
+terms AS ({terms_sql('scope', keep=())}),
+counts AS (SELECT term, count(*) AS n FROM terms GROUP BY term)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY n DESC, term) AS INTEGER) AS rank, term, n
+               FROM counts) r WHERE rank <= 20"""
+
+
+def _epoch_lists_sql() -> str:
+    from termtrends.operators.filters import EPOCH_SPLIT_SQL
+    from termtrends.operators.terms import terms_sql
+    return f"""
+WITH labelled AS (SELECT * FROM ({EPOCH_SPLIT_SQL}) s WHERE popularity >= 100),
+terms AS ({terms_sql('labelled', keep=('period',))}),
+counts AS (SELECT period, term, count(*) AS n FROM terms GROUP BY period, term),
+lists AS (
+  SELECT * FROM (SELECT period, term, n,
+                        row_number() OVER (PARTITION BY period ORDER BY n DESC, term) AS rank FROM counts) r
+  WHERE rank <= 100)"""
+
+
+def _year_trends_sql() -> str:
+    from termtrends.operators.trends import TOP_MOVERS_SQL
+    return TOP_MOVERS_SQL
+
+
+def _epoch_trends_sql() -> str:
+    from termtrends.operators.trends import movers_sql
+    return movers_sql(_epoch_lists_sql())
+
+
+# DuckDB SQL stating what the analyses return with default parameters.
+POPULAR_TERMS_SQL = _popular_terms_sql()
+YEAR_TRENDS_SQL = _year_trends_sql()
+EPOCH_TRENDS_SQL = _epoch_trends_sql()

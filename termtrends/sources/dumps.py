@@ -75,3 +75,20 @@ def stop_term_set(stop_terms: DataFrame) -> DataFrame:
 def read_stop_terms_text(spark: SparkSession, path: str) -> DataFrame:
     """A plain one-term-per-line file as a stop-term list (lines kept exactly)."""
     return stop_term_set(spark.read.text(path).withColumnRenamed("value", "term"))
+
+
+# DuckDB SQL over the raw tables: the posts bag, as build_posts makes it.
+POSTS_SQL = """
+SELECT text, created_at, 'Twitter' AS platform,
+       CASE WHEN regexp_full_match(replace(retweet_count, '+', ''), '[+-]?[0-9]+')
+            THEN TRY_CAST(replace(retweet_count, '+', '') AS BIGINT) END AS popularity
+FROM tweet_dump WHERE text IS NOT NULL
+UNION ALL
+SELECT body AS text, created_utc AS created_at, 'Reddit' AS platform, CAST(ups AS BIGINT) AS popularity
+FROM comment_dump WHERE body IS NOT NULL
+"""
+
+LOAD_POSTS_SQL = POSTS_SQL
+LOAD_TWEETS_SQL = f"SELECT * FROM ({POSTS_SQL}) p WHERE platform = 'Twitter'"
+LOAD_COMMENTS_SQL = f"SELECT * FROM ({POSTS_SQL}) p WHERE platform = 'Reddit'"
+LOAD_STOP_TERMS_SQL = "SELECT DISTINCT term FROM stop_terms WHERE term IS NOT NULL"
