@@ -222,3 +222,31 @@ def hashtag_counts_job(spark, tables_dir):
 
 def mention_counts_job(spark, tables_dir):
     return terms.mention_counts(timed(spark, tables_dir))
+
+
+# Raw lines -------------------------------------------------------------
+
+def _lines(spark, tables_dir, name):
+    from termtrends.sources.lines import read_lines
+    return read_lines(spark, table_path(tables_dir, name))
+
+
+def ingest_tweet_lines_job(spark, tables_dir):
+    """Parse tweet lines, write posts and quarantine, return the posts."""
+    from termtrends.sources import lines
+    posts_df, quarantine = lines.ingest_tweet_lines(_lines(spark, tables_dir, "tweet_lines"))
+    posts_path, _ = lines.write_ingested(posts_df, quarantine, fresh_dir(spark, "tweet_lines"))
+    return spark.read.parquet(posts_path)
+
+
+def ingest_comment_lines_job(spark, tables_dir):
+    from termtrends.sources import lines
+    posts_df, quarantine = lines.ingest_comment_lines(_lines(spark, tables_dir, "comment_lines"))
+    posts_path, _ = lines.write_ingested(posts_df, quarantine, fresh_dir(spark, "comment_lines"))
+    return spark.read.parquet(posts_path)
+
+
+def quarantine_report_job(spark, tables_dir):
+    from termtrends.sources import lines
+    return lines.quarantine_report(_lines(spark, tables_dir, "tweet_lines"),
+                                   _lines(spark, tables_dir, "comment_lines"))
