@@ -250,3 +250,52 @@ def quarantine_report_job(spark, tables_dir):
     from termtrends.sources import lines
     return lines.quarantine_report(_lines(spark, tables_dir, "tweet_lines"),
                                    _lines(spark, tables_dir, "comment_lines"))
+
+
+# Activity --------------------------------------------------------------
+
+def _current_comments(spark, tables_dir):
+    return captures.latest_comments(comment_dump(spark, tables_dir))
+
+
+def author_activity_job(spark, tables_dir):
+    from termtrends.operators import activity
+    return activity.author_activity(_current_comments(spark, tables_dir))
+
+
+def forum_activity_job(spark, tables_dir):
+    from termtrends.operators import activity
+    return activity.forum_activity(_current_comments(spark, tables_dir))
+
+
+def handle_activity_job(spark, tables_dir):
+    from termtrends.operators import activity
+    current = captures.timed_tweets(captures.latest_tweets(tweet_dump(spark, tables_dir)))
+    return activity.handle_activity(current)
+
+
+def retweet_share_job(spark, tables_dir):
+    from termtrends.operators import activity
+    current = captures.timed_tweets(captures.latest_tweets(tweet_dump(spark, tables_dir)))
+    return activity.retweet_share(current)
+
+
+def ingest_lag_job(spark, tables_dir):
+    from termtrends.operators import activity
+    return activity.ingest_lag(tweet_dump(spark, tables_dir), comment_dump(spark, tables_dir))
+
+
+def dump_quality_report_job(spark, tables_dir):
+    from termtrends.operators import activity
+    return activity.dump_quality_report(tweet_dump(spark, tables_dir), comment_dump(spark, tables_dir))
+
+
+def watch_term_mentions_job(spark, tables_dir):
+    from termtrends.operators import activity
+    watch = spark.read.parquet(table_path(tables_dir, "watch_terms"))
+    return activity.watch_term_mentions(timed(spark, tables_dir), watch)
+
+
+def keyword_volume_daily_job(spark, tables_dir):
+    from termtrends.operators import activity
+    return activity.keyword_volume_daily(timed(spark, tables_dir), DEFAULT_KEYWORD)
