@@ -299,3 +299,50 @@ def watch_term_mentions_job(spark, tables_dir):
 def keyword_volume_daily_job(spark, tables_dir):
     from termtrends.operators import activity
     return activity.keyword_volume_daily(timed(spark, tables_dir), DEFAULT_KEYWORD)
+
+
+# Forums, bursts, expansion, approximations -----------------------------
+
+def forum_top_terms_job(spark, tables_dir):
+    from termtrends.operators import forums
+    return forums.forum_top_terms(timed(spark, tables_dir), stop_terms(spark, tables_dir))
+
+
+def distinctive_forum_terms_job(spark, tables_dir):
+    from termtrends.operators import forums
+    return forums.distinctive_forum_terms(timed(spark, tables_dir), stop_terms(spark, tables_dir))
+
+
+def burst_detection_job(spark, tables_dir):
+    from termtrends.operators import forums
+    return forums.burst_detection(timed(spark, tables_dir), stop_terms(spark, tables_dir))
+
+
+def keyword_expansion_job(spark, tables_dir):
+    from termtrends.operators import forums
+    return forums.keyword_expansion(timed(spark, tables_dir), stop_terms(spark, tables_dir), DEFAULT_KEYWORD)
+
+
+def approx_distinct_authors_job(spark, tables_dir):
+    from termtrends.operators import approx
+    return approx.approx_distinct_authors(timed(spark, tables_dir))
+
+
+def approx_distinct_terms_job(spark, tables_dir):
+    from termtrends.operators import approx
+    return approx.approx_distinct_terms(timed(spark, tables_dir), stop_terms(spark, tables_dir))
+
+
+def approx_heavy_terms_job(spark, tables_dir):
+    from termtrends.operators import approx
+    return approx.approx_heavy_terms(terms.post_terms(posts(spark, tables_dir), stop_terms(spark, tables_dir)))
+
+
+def approx_length_quantiles_job(spark, tables_dir):
+    from termtrends.operators import approx
+    return approx.approx_length_quantiles(posts(spark, tables_dir))
+
+
+def approx_popular_share_job(spark, tables_dir):
+    from termtrends.operators import approx
+    return approx.approx_popular_share(_current_comments(spark, tables_dir))

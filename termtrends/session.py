@@ -90,3 +90,18 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's Python task functions to workers by value.
+
+    Functions run inside Spark tasks (``mapInPandas`` and friends) are
+    normally pickled by reference, which needs the package installed on
+    every worker.  Pickling this module's functions by value lets jobs run
+    where only the driver has the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
