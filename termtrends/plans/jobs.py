@@ -346,3 +346,26 @@ def approx_length_quantiles_job(spark, tables_dir):
 def approx_popular_share_job(spark, tables_dir):
     from termtrends.operators import approx
     return approx.approx_popular_share(_current_comments(spark, tables_dir))
+
+
+# Reply graph -----------------------------------------------------------
+
+def thread_depth_job(spark, tables_dir):
+    from termtrends.operators import graph
+    return graph.thread_depth(_current_comments(spark, tables_dir))
+
+
+def thread_sizes_job(spark, tables_dir):
+    from termtrends.operators import graph
+    current = _current_comments(spark, tables_dir)
+    return graph.thread_sizes(current, graph.thread_depth(current))
+
+
+def reply_components_job(spark, tables_dir):
+    from termtrends.operators import graph
+    return graph.reply_components(_current_comments(spark, tables_dir))
+
+
+def reply_pagerank_job(spark, tables_dir):
+    from termtrends.operators import graph
+    return graph.reply_pagerank(_current_comments(spark, tables_dir))
