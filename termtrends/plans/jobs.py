@@ -369,3 +369,26 @@ def reply_components_job(spark, tables_dir):
 def reply_pagerank_job(spark, tables_dir):
     from termtrends.operators import graph
     return graph.reply_pagerank(_current_comments(spark, tables_dir))
+
+
+# Learned models --------------------------------------------------------
+
+def platform_classifier_job(spark, tables_dir):
+    from termtrends.operators import learn
+    return learn.platform_classifier(timed(spark, tables_dir))
+
+
+def popularity_classifier_job(spark, tables_dir):
+    from termtrends.operators import learn
+    return learn.popularity_classifier(
+        captures.timed_comments(captures.latest_comments(comment_dump(spark, tables_dir))))
+
+
+def topic_clusters_job(spark, tables_dir):
+    from termtrends.operators import learn
+    return learn.topic_clusters(timed(spark, tables_dir), stop_terms(spark, tables_dir))
+
+
+def term_neighbors_job(spark, tables_dir):
+    from termtrends.operators import learn
+    return learn.term_neighbors(timed(spark, tables_dir), stop_terms(spark, tables_dir))
