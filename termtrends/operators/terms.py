@@ -32,6 +32,18 @@ def post_terms(posts: DataFrame, stop_terms: DataFrame | None, keep: tuple[str,
     return tokens.join(stop, on="term", how="left_anti").select(*keep, "term")
 
 
+def tweet_terms_view(tweets: DataFrame, stop_terms: DataFrame | None, keyword: str | None = None,
+                     view_name: str = "tweet_terms") -> DataFrame:
+    """Tweet term occurrences as one column ``text``, registered for SQL.
+
+    With ``keyword``, only tweets whose raw text contains it are used.
+    """
+    scoped = tweets if keyword is None else tweets.where(F.col("text").contains(F.lit(keyword)))
+    view = post_terms(scoped, stop_terms, keep=()).select(F.col("term").alias("text"))
+    view.createOrReplaceTempView(view_name)
+    return view.sparkSession.table(view_name)
+
+
 def term_counts(terms: DataFrame, by: tuple[str, ...] = ("platform",)) -> DataFrame:
     """Occurrences per group and term; repeats in one post count each time."""
     return terms.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("n"))

@@ -102,12 +102,7 @@ def post_terms_job(spark, tables_dir):
 
 def tweet_terms_view_job(spark, tables_dir, keyword: str | None = None):
     """Tweet term occurrences as column ``text``, registered as ``tweet_terms``."""
-    tw = tweets(spark, tables_dir)
-    if keyword is not None:
-        tw = filters.keyword_posts(tw, keyword)
-    view = terms.post_terms(tw, stop_terms(spark, tables_dir), keep=()).withColumnRenamed("term", "text")
-    view.createOrReplaceTempView("tweet_terms")
-    return spark.sql("SELECT text FROM tweet_terms")
+    return terms.tweet_terms_view(tweets(spark, tables_dir), stop_terms(spark, tables_dir), keyword)
 
 
 def post_counts_job(spark, tables_dir):
@@ -392,3 +387,74 @@ def topic_clusters_job(spark, tables_dir):
 def term_neighbors_job(spark, tables_dir):
     from termtrends.operators import learn
     return learn.term_neighbors(timed(spark, tables_dir), stop_terms(spark, tables_dir))
+
+
+# Streams ---------------------------------------------------------------
+
+def _stream_dirs(spark, name):
+    base = fresh_dir(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_ingest_tweets_job(spark, tables_dir):
+    """Ingest tweet lines as a stream until caught up; return the posts table."""
+    from termtrends.streaming import ingest, runner
+    out, ckpt = _stream_dirs(spark, "stream_ingest_tweets")
+    runner.run_to_end(ingest.start_ingest(runner.line_stream(spark, runner.table_glob(tables_dir, "tweet_lines")),
+                                          "tweets", out, ckpt))
+    return ingest.read_ingested(spark, out, "tweets")[0]
+
+
+def stream_ingest_comments_job(spark, tables_dir):
+    from termtrends.streaming import ingest, runner
+    out, ckpt = _stream_dirs(spark, "stream_ingest_comments")
+    runner.run_to_end(ingest.start_ingest(runner.line_stream(spark, runner.table_glob(tables_dir, "comment_lines")),
+                                          "comments", out, ckpt))
+    return ingest.read_ingested(spark, out, "comments")[0]
+
+
+def stream_hourly_term_counts_job(spark, tables_dir):
+    from termtrends.streaming import aggregates, runner
+    out, ckpt = _stream_dirs(spark, "stream_hourly_term_counts")
+    stream = runner.line_stream(spark, runner.table_glob(tables_dir, "tweet_lines"))
+    runner.run_to_end(aggregates.start_hourly_term_counts(stream, stop_terms(spark, tables_dir), out, ckpt))
+    return aggregates.read_hourly_term_counts(spark, out)
+
+
+def stream_keyword_alerts_job(spark, tables_dir):
+    from termtrends.streaming import aggregates, runner
+    out, ckpt = _stream_dirs(spark, "stream_keyword_alerts")
+    stream = runner.line_stream(spark, runner.table_glob(tables_dir, "tweet_lines"))
+    runner.run_to_end(aggregates.start_keyword_alerts(stream, DEFAULT_KEYWORD, out, ckpt))
+    return aggregates.read_keyword_alerts(spark, out)
+
+
+def stream_top_terms_job(spark, tables_dir):
+    from termtrends.streaming import aggregates, runner
+    out, ckpt = _stream_dirs(spark, "stream_top_terms")
+    stream = runner.line_stream(spark, runner.table_glob(tables_dir, "comment_lines"))
+    runner.run_to_end(aggregates.start_top_terms(stream, stop_terms(spark, tables_dir), out, ckpt))
+    return aggregates.read_top_terms(spark, out)
+
+
+def stream_dedup_tweets_job(spark, tables_dir):
+    from termtrends.streaming import aggregates, runner
+    out, ckpt = _stream_dirs(spark, "stream_dedup_tweets")
+    stream = runner.line_stream(spark, runner.table_glob(tables_dir, "tweet_lines"))
+    runner.run_to_end(aggregates.start_dedup_tweets(stream, out, ckpt))
+    return aggregates.read_dedup_tweets(spark, out)
+
+
+def stream_forum_counts_job(spark, tables_dir):
+    from termtrends.streaming import aggregates, runner
+    out, ckpt = _stream_dirs(spark, "stream_forum_counts")
+    stream = runner.line_stream(spark, runner.table_glob(tables_dir, "comment_lines"))
+    runner.run_to_end(aggregates.start_forum_counts(stream, out, ckpt))
+    return aggregates.read_forum_counts(spark, out)
+
+
+def analysis_report_job(spark, tables_dir):
+    from termtrends.plans import report
+    return report.analysis_report(spark, tweet_dump(spark, tables_dir), comment_dump(spark, tables_dir),
+                                  stop_terms(spark, tables_dir), fresh_dir(spark, "analysis_report"),
+                                  DEFAULT_KEYWORD, DEFAULT_PROBE)
