@@ -74,9 +74,15 @@ def _top_terms_global(counts: DataFrame, k: int) -> DataFrame:
 
 
 def term_ranks(counts: DataFrame, by: tuple[str, ...] = ("platform",)) -> DataFrame:
-    """Every term numbered from 1 per group by n descending, then term."""
-    w = Window.partitionBy(*by).orderBy(*_term_order())
-    return counts.select(*by, "term", "n", F.row_number().over(w).cast("bigint").alias("rank"))
+    """Every term numbered from 1 per group by n descending, then term.
+
+    Numbering is distributed over range slices of the order (see
+    ``termtrends.operators.ranking``), so a group's whole vocabulary is
+    never sorted in one task.
+    """
+    from termtrends.operators.ranking import distributed_row_number
+    ranked = distributed_row_number(counts.select(*by, "term", "n"), by, _term_order(), "rank")
+    return ranked.select(*by, "term", "n", "rank")
 
 
 def total_word_count(posts: DataFrame, stop_terms: DataFrame | None,
