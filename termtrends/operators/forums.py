@@ -96,3 +96,29 @@ def keyword_expansion(timed: DataFrame, stop_terms: DataFrame | None, seed: str,
         chosen.append((rnd, best[0]["term"], int(best[0]["n"])))
         current.append(best[0]["term"])
     return spark.createDataFrame(chosen, "round int, term string, n bigint")
+
+
+def _forum_terms_sql() -> str:
+    from termtrends.operators.terms import terms_sql
+    from termtrends.sources.captures import TIMED_POSTS_SQL
+    return f"""
+WITH comments AS (SELECT forum, text FROM ({TIMED_POSTS_SQL}) p WHERE platform = 'Reddit'),
+terms AS ({terms_sql('comments', keep=('forum',))}),
+tf AS (SELECT forum, term, count(*) AS tf FROM terms GROUP BY ALL)"""
+
+
+# DuckDB SQL stating what the forum term jobs return with default parameters.
+FORUM_TOP_TERMS_SQL = _forum_terms_sql() + """
+SELECT forum, CAST(rank AS INTEGER) AS rank, term, n FROM (
+  SELECT forum, term, tf AS n, row_number() OVER (PARTITION BY forum ORDER BY tf DESC, term) AS rank FROM tf) r
+WHERE rank <= 10"""
+
+DISTINCTIVE_FORUM_TERMS_SQL = _forum_terms_sql() + """,
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+scored AS (SELECT tf.forum, tf.term, tf.tf, df.df,
+                  tf.tf * ln((SELECT count(DISTINCT forum) FROM tf) / df.df) AS score
+           FROM tf JOIN df USING (term))
+SELECT forum, CAST(rank AS INTEGER) AS rank, term, CAST(tf AS BIGINT) AS tf, CAST(df AS BIGINT) AS df,
+       CAST(score AS DOUBLE) AS score FROM (
+  SELECT *, row_number() OVER (PARTITION BY forum ORDER BY score DESC, term) AS rank FROM scored
+  WHERE score > 0) r WHERE rank <= 10"""

@@ -157,3 +157,25 @@ def reply_pagerank(current_comments: DataFrame, damping: float = 0.85, tol: floa
         if row["delta"] is not None and row["delta"] < tol:
             break
     return ranks.select(F.col("v").alias("author"), F.col("r").cast("double").alias("score"))
+
+
+def _thread_sql() -> str:
+    from termtrends.sources.captures import LATEST_COMMENTS_SQL
+    return f"""
+WITH RECURSIVE c AS ({LATEST_COMMENTS_SQL}),
+walk(comment_id, root_id, depth) AS (
+  SELECT comment_id, comment_id, 0 FROM c
+  WHERE parent_id IS NULL OR parent_id NOT IN (SELECT comment_id FROM c)
+  UNION ALL
+  SELECT c.comment_id, walk.root_id, walk.depth + 1 FROM c JOIN walk ON c.parent_id = walk.comment_id),
+depths AS (SELECT c.comment_id, w.root_id, CAST(w.depth AS INTEGER) AS depth
+           FROM c LEFT JOIN walk w ON w.comment_id = c.comment_id)"""
+
+
+# DuckDB SQL for thread roots and depths (a walk down from the roots) and thread sizes.
+THREAD_DEPTH_SQL = _thread_sql() + "\nSELECT * FROM depths"
+THREAD_SIZES_SQL = _thread_sql() + """
+SELECT d.root_id, r.forum, count(*) AS comments, max(d.depth) AS max_depth,
+       count(DISTINCT CASE WHEN m.author <> '[deleted]' THEN m.author END) AS authors
+FROM depths d JOIN c m ON m.comment_id = d.comment_id LEFT JOIN c r ON r.comment_id = d.root_id
+WHERE d.root_id IS NOT NULL GROUP BY d.root_id, r.forum"""

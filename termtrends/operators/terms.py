@@ -185,3 +185,32 @@ def _tweet_terms_view_sql() -> str:
 
 
 TWEET_TERMS_VIEW_SQL = _tweet_terms_view_sql()
+
+
+def _timed_terms_sql(body: str) -> str:
+    from termtrends.sources.captures import TIMED_POSTS_SQL
+    return (f"WITH timed AS ({TIMED_POSTS_SQL}), terms AS ({terms_sql('timed', keep=('platform', 'post_id'))})\n"
+            + body)
+
+
+TERM_DOCUMENT_FREQUENCY_SQL = _timed_terms_sql(
+    "SELECT platform, term, count(DISTINCT post_id) AS posts, count(*) AS n FROM terms GROUP BY platform, term")
+HASHTAG_COUNTS_SQL = _timed_terms_sql("""
+SELECT platform, term AS hashtag, count(*) AS uses, count(DISTINCT post_id) AS posts FROM terms
+WHERE starts_with(term, '#') AND length(term) >= 2 GROUP BY platform, term""")
+
+
+def _mention_sql(where: str = "") -> str:
+    from termtrends.sources.captures import TIMED_POSTS_SQL
+    # RE2 has no look-behind, so the character before '@' is matched explicitly.
+    return f"""
+WITH timed AS ({TIMED_POSTS_SQL}),
+mentions AS (
+  SELECT platform, post_id, lower(h) AS handle FROM (
+    SELECT platform, post_id,
+           unnest(regexp_extract_all(text, '(^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)', 2)) AS h
+    FROM timed {where}) m)"""
+
+
+MENTION_COUNTS_SQL = _mention_sql() + """
+SELECT platform, handle, count(*) AS mentions, count(DISTINCT post_id) AS posts FROM mentions GROUP BY ALL"""

@@ -98,3 +98,19 @@ def _epoch_trends_sql() -> str:
 POPULAR_TERMS_SQL = _popular_terms_sql()
 YEAR_TRENDS_SQL = _year_trends_sql()
 EPOCH_TRENDS_SQL = _epoch_trends_sql()
+
+
+def _monthly_top_terms_sql() -> str:
+    from termtrends.operators.terms import terms_sql
+    from termtrends.sources.captures import TIMED_POSTS_SQL
+    return f"""
+WITH dated AS (SELECT platform, CAST(date_trunc('month', event_time) AS DATE) AS month, text
+               FROM ({TIMED_POSTS_SQL}) p WHERE event_time IS NOT NULL),
+terms AS ({terms_sql('dated', keep=('platform', 'month'))}),
+counts AS (SELECT platform, month, term, count(*) AS n FROM terms GROUP BY ALL)
+SELECT platform, month, CAST(rank AS INTEGER) AS rank, term, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY platform, month ORDER BY n DESC, term) AS rank FROM counts) r
+WHERE rank <= 20"""
+
+
+MONTHLY_TOP_TERMS_SQL = _monthly_top_terms_sql()

@@ -76,3 +76,42 @@ def timed_posts(tweet_dump: DataFrame, comment_dump: DataFrame) -> DataFrame:
     """One row per distinct post (current capture) with its parsed event time."""
     return timed_tweets(latest_tweets(tweet_dump)).unionByName(
         timed_comments(latest_comments(comment_dump)))
+
+
+# DuckDB SQL for the current capture per id and for posts with event time.
+LATEST_TWEETS_SQL = """
+SELECT tweet_id, text, created_at, retweet_count, user_handle, lang, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY ingested_at DESC, text DESC NULLS LAST,
+         created_at DESC NULLS LAST, retweet_count DESC NULLS LAST, user_handle DESC NULLS LAST,
+         lang DESC NULLS LAST) AS rn
+  FROM tweet_dump WHERE tweet_id IS NOT NULL) t WHERE rn = 1
+"""
+
+LATEST_COMMENTS_SQL = """
+SELECT comment_id, body, created_utc, ups, forum, author, parent_id, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY comment_id ORDER BY ingested_at DESC, body DESC NULLS LAST,
+         created_utc DESC NULLS LAST, ups DESC NULLS LAST, forum DESC NULLS LAST, author DESC NULLS LAST,
+         parent_id DESC NULLS LAST) AS rn
+  FROM comment_dump WHERE comment_id IS NOT NULL) c WHERE rn = 1
+"""
+
+TWEET_TIME_SQL = """CASE
+  WHEN regexp_full_match(created_at, '[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}')
+    THEN timezone('UTC', try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y'))
+  WHEN regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+    THEN try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') END"""
+
+COMMENT_TIME_SQL = """CASE WHEN regexp_full_match(created_utc, '[0-9]+([.]0+)?')
+  THEN timezone('UTC', to_timestamp(CAST(regexp_extract(created_utc, '^([0-9]+)', 1) AS BIGINT))) END"""
+
+TIMED_POSTS_SQL = f"""
+SELECT 'Twitter' AS platform, tweet_id AS post_id, text,
+       CASE WHEN regexp_full_match(replace(retweet_count, '+', ''), '[+-]?[0-9]+')
+            THEN TRY_CAST(replace(retweet_count, '+', '') AS BIGINT) END AS popularity,
+       CAST(NULL AS VARCHAR) AS forum, user_handle AS author, {TWEET_TIME_SQL} AS event_time
+FROM ({LATEST_TWEETS_SQL}) lt WHERE text IS NOT NULL
+UNION ALL
+SELECT 'Reddit' AS platform, comment_id AS post_id, body AS text, CAST(ups AS BIGINT) AS popularity, forum, author,
+       {COMMENT_TIME_SQL} AS event_time
+FROM ({LATEST_COMMENTS_SQL}) lc WHERE body IS NOT NULL
+"""
