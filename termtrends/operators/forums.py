@@ -122,3 +122,22 @@ SELECT forum, CAST(rank AS INTEGER) AS rank, term, CAST(tf AS BIGINT) AS tf, CAS
        CAST(score AS DOUBLE) AS score FROM (
   SELECT *, row_number() OVER (PARTITION BY forum ORDER BY score DESC, term) AS rank FROM scored
   WHERE score > 0) r WHERE rank <= 10"""
+
+
+def _burst_sql() -> str:
+    from termtrends.operators.terms import terms_sql
+    from termtrends.sources.captures import TIMED_POSTS_SQL
+    return f"""
+WITH dated AS (SELECT platform, text, CAST(event_time AS DATE) AS d FROM ({TIMED_POSTS_SQL}) p
+               WHERE event_time IS NOT NULL),
+firsts AS (SELECT platform, min(d) AS first_d FROM dated GROUP BY platform),
+terms AS ({terms_sql('dated', keep=('platform', 'd'))}),
+daily AS (SELECT platform, term, d, count(*) AS n FROM terms GROUP BY ALL),
+prev AS (SELECT *, coalesce(sum(n) OVER (PARTITION BY platform, term ORDER BY d
+                  RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) AS prev FROM daily),
+based AS (SELECT prev.*, least(28, datediff('day', first_d, d)) AS days FROM prev JOIN firsts USING (platform))
+SELECT platform, term, d AS day, n, CAST(prev AS DOUBLE) / days AS base FROM based
+WHERE days > 0 AND n >= 20 AND n >= 3 * (CAST(prev AS DOUBLE) / days + 1)"""
+
+
+BURST_DETECTION_SQL = _burst_sql()

@@ -41,3 +41,19 @@ def analysis_report(spark: SparkSession, tweet_dump: DataFrame, comment_dump: Da
         df.write.mode("overwrite").parquet(path)
         written.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(written, "analysis string, rows bigint")
+
+
+def _analysis_report_sql() -> str:
+    from termtrends.operators.compare import (COOCCURRENCE_TABLE_SQL, COOCCURRING_TERMS_SQL, KEYWORD_TERMS_SQL,
+                                              LENGTH_COMPARISON_SQL, UNIQUE_TERMS_SQL)
+    from termtrends.plans.analyses import EPOCH_TRENDS_SQL, POPULAR_TERMS_SQL, YEAR_TRENDS_SQL
+    parts = [("popular_terms", POPULAR_TERMS_SQL), ("year_trends", YEAR_TRENDS_SQL),
+             ("epoch_trends", EPOCH_TRENDS_SQL), ("keyword_terms", KEYWORD_TERMS_SQL),
+             ("cooccurring_terms", COOCCURRING_TERMS_SQL), ("cooccurrence_table", COOCCURRENCE_TABLE_SQL),
+             ("unique_terms", UNIQUE_TERMS_SQL), ("length_comparison", LENGTH_COMPARISON_SQL)]
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS analysis, count(*) AS rows FROM ({sql}) r{i}"
+                                for i, (name, sql) in enumerate(parts))
+
+
+# DuckDB SQL for the rows each analysis of the report writes.
+ANALYSIS_REPORT_SQL = _analysis_report_sql()
