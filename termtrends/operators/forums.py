@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from termtrends.functions.time import utc_day
 from termtrends.operators.terms import post_terms, term_counts, top_terms
-from termtrends.session import bounded_broadcast
 from termtrends.sources.dumps import REDDIT
 
 
@@ -52,7 +51,8 @@ def burst_detection(timed: DataFrame, stop_terms: DataFrame | None, k: float = 3
     """
     dated = timed.where(F.col("event_time").isNotNull()).select(
         "platform", "text", F.unix_date(utc_day("event_time")).alias("d"))
-    first = bounded_broadcast(dated.groupBy("platform").agg(F.min("d").alias("first_d")), 100_000)
+    # One row per platform, a bound known before running, so it is broadcast.
+    first = F.broadcast(dated.groupBy("platform").agg(F.min("d").alias("first_d")))
     daily = term_counts(post_terms(dated, stop_terms, keep=("platform", "d")), by=("platform", "d"))
     w = Window.partitionBy("platform", "term").orderBy("d").rangeBetween(-lookback_days, -1)
     with_prev = daily.withColumn("prev", F.coalesce(F.sum("n").over(w), F.lit(0)))
