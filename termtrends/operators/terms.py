@@ -118,6 +118,22 @@ def hashtag_counts(timed: DataFrame, stop_terms: DataFrame | None) -> DataFrame:
         F.sum("c").cast("bigint").alias("uses"), F.count(F.lit(1)).alias("posts"))
 
 
+def term_lifespan(timed: DataFrame, stop_terms: DataFrame | None) -> DataFrame:
+    """Per platform and term: first and last UTC day used, and days used.
+
+    Terms are first folded to one row per (platform, term, day), so the day
+    count is a plain count after the second aggregation.
+    """
+    from termtrends.functions.time import utc_day
+    dated = timed.where(F.col("event_time").isNotNull()).select(
+        "platform", "text", utc_day("event_time").alias("day"))
+    days = post_terms(dated, stop_terms, keep=("platform", "day")).groupBy("platform", "term", "day").agg(
+        F.count(F.lit(1)).alias("c"))
+    return days.groupBy("platform", "term").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("active_days"), F.sum("c").cast("bigint").alias("n"))
+
+
 # '@' + a run of ASCII word characters, not preceded by one.
 MENTION_PATTERN = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"
 
@@ -214,3 +230,15 @@ mentions AS (
 
 MENTION_COUNTS_SQL = _mention_sql() + """
 SELECT platform, handle, count(*) AS mentions, count(DISTINCT post_id) AS posts FROM mentions GROUP BY ALL"""
+
+
+def _term_lifespan_sql() -> str:
+    from termtrends.sources.captures import TIMED_POSTS_SQL
+    return (f"WITH dated AS (SELECT platform, text, CAST(event_time AS DATE) AS day FROM ({TIMED_POSTS_SQL}) p "
+            "WHERE event_time IS NOT NULL),\n"
+            f"terms AS ({terms_sql('dated', keep=('platform', 'day'))})\n"
+            "SELECT platform, term, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day) AS active_days, "
+            "count(*) AS n FROM terms GROUP BY platform, term")
+
+
+TERM_LIFESPAN_SQL = _term_lifespan_sql()

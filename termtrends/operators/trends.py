@@ -20,7 +20,8 @@ AFTER = "after"
 MAX_BROADCAST_TOP_LIST = 1_000_000
 
 
-def period_top_lists(labelled_posts: DataFrame, stop_terms: DataFrame | None, k: int = 100) -> DataFrame:
+def period_top_lists(labelled_posts: DataFrame, stop_terms: DataFrame | None, k: int = 100,
+                     hashtags_only: bool = False) -> DataFrame:
     """Top-k ``(period, rank, term, n)`` per period for posts with a period label.
 
     ``labelled_posts`` has a ``periods`` array column (a post may belong to
@@ -31,6 +32,8 @@ def period_top_lists(labelled_posts: DataFrame, stop_terms: DataFrame | None, k:
     else:
         exploded = labelled_posts.select("text", "period")
     terms = post_terms(exploded, stop_terms, keep=("period",))
+    if hashtags_only:
+        terms = terms.where(F.col("term").startswith("#") & (F.length("term") >= 2))
     return top_terms(term_counts(terms, by=("period",)), k=k, by=("period",))
 
 
@@ -104,6 +107,13 @@ def year_movers(tweets: DataFrame, stop_terms: DataFrame | None, year_before: st
     return top_movers(rank_changes(tweets, stop_terms, year_before, year_after, k), m)
 
 
+def hashtag_trends(tweets: DataFrame, stop_terms: DataFrame | None, year_before: str = "2012",
+                   year_after: str = "2014", k: int = 100, m: int = 10) -> DataFrame:
+    """The year-trend movers computed over hashtags only ('#' plus at least one character)."""
+    lists = period_top_lists(year_periods(tweets, year_before, year_after), stop_terms, k, hashtags_only=True)
+    return top_movers(rank_changes_from_lists(lists, k), m)
+
+
 def emerging_terms(tweets: DataFrame, stop_terms: DataFrame | None, year_before: str = "2012",
                    year_after: str = "2014", k: int = 100) -> DataFrame:
     return emerging_from_lists(year_top_lists(tweets, stop_terms, year_before, year_after, k))
@@ -150,6 +160,13 @@ SELECT * FROM (
 """
 
 
+def _hashtag_lists_sql() -> str:
+    base = _year_lists_sql()
+    return base.replace("counts AS (SELECT period, term, count(*) AS n FROM terms GROUP BY period, term)",
+                        "counts AS (SELECT period, term, count(*) AS n FROM terms "
+                        "WHERE starts_with(term, '#') AND length(term) >= 2 GROUP BY period, term)")
+
+
 # DuckDB SQL stating what the year-trend jobs return with default parameters.
 RANK_CHANGES_SQL = changes_sql(_year_lists_sql()) + "\nSELECT * FROM changes"
 TOP_MOVERS_SQL = movers_sql(_year_lists_sql())
@@ -157,3 +174,4 @@ EMERGING_TERMS_SQL = _year_lists_sql() + """
 SELECT a.term, CAST(a.rank AS BIGINT) AS rank_after, a.n AS n_after FROM lists a
 WHERE a.period = 'after' AND a.term NOT IN (SELECT term FROM lists WHERE period = 'before')
 """
+HASHTAG_TRENDS_SQL = movers_sql(_hashtag_lists_sql())

@@ -458,3 +458,15 @@ def analysis_report_job(spark, tables_dir):
     return report.analysis_report(spark, tweet_dump(spark, tables_dir), comment_dump(spark, tables_dir),
                                   stop_terms(spark, tables_dir), fresh_dir(spark, "analysis_report"),
                                   DEFAULT_KEYWORD, DEFAULT_PROBE)
+
+
+# Further term analyses ------------------------------------------------
+
+def hashtag_trends_job(spark, tables_dir):
+    """Hashtags that rose or fell most in rank between 2012 and 2014 tweets."""
+    return trends.hashtag_trends(tweets(spark, tables_dir), stop_terms(spark, tables_dir))
+
+
+def term_lifespan_job(spark, tables_dir):
+    """First and last day, active days and uses of every term per platform."""
+    return terms.term_lifespan(timed(spark, tables_dir), stop_terms(spark, tables_dir))
