@@ -119,44 +119,64 @@ def reply_components(current_comments: DataFrame, max_iterations: int = 200) ->
 
 
 def reply_pagerank(current_comments: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                   max_iterations: int = 300) -> DataFrame:
+                   max_iterations: int = 400, batch: int = 8) -> DataFrame:
     """Weighted PageRank over the author reply graph (scores sum to 1).
 
     Each author passes ``damping`` of its score along out-edges in
     proportion to weight; authors without out-edges spread it over all
-    authors; every author also receives ``(1 - damping) / N``.  Iterates
-    until the L1 change is below ``tol``.  One aggregate per iteration gives
-    both the change and the next dangling mass.
+    authors; every author also receives ``(1 - damping) / N``.
+
+    With uniform teleport and uniform spreading of dangling mass, the
+    stationary vector is proportional to the fixed point of
+    ``y = (1 - damping) / N + damping * P'y`` in which dangling authors pass
+    nothing on.  That iteration needs no per-round scalar from the driver, so
+    ``batch`` rounds run as one plan between reliable checkpoints, and the
+    result is ``y`` divided by its sum.  Edges (plus one zero-weight self
+    edge per author, so every author appears in each round's aggregate) are
+    hash-partitioned by source once; scores stay partitioned by author, so a
+    round shuffles only the summed contributions by destination.  Iteration
+    stops when the bound on the normalised L1 error,
+    ``2 * damping / (1 - damping) * delta / sum(y)``, falls below ``tol``.
     """
+    spark = current_comments.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = reply_edges(current_comments)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    norm = _checkpoint(edges.join(out_w, on="src").select(
-        "src", "dst", (F.col("w") / F.col("out")).alias("p")))
-    authors = comment_authors(current_comments).select(F.col("author").alias("v"))
-    flagged = authors.join(out_w.select(F.col("src").alias("v"), F.lit(False).alias("dang")), "v", "left") \
-        .select("v", F.coalesce("dang", F.lit(True)).alias("dang"))
-    flagged = _checkpoint(flagged)
-    stats = flagged.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("dang").cast("long")).alias("d")).first()
-    n = stats["n"]
+    authors = _checkpoint(comment_authors(current_comments).select(F.col("author").alias("v")))
+    n = authors.count()
     if n == 0:
-        return flagged.select(F.col("v").alias("author"), F.lit(0.0).alias("score"))
-    ranks = _checkpoint(flagged.select("v", "dang", F.lit(1.0 / n).alias("r")))
-    dangling = (stats["d"] or 0) / n
-    for _ in range(max_iterations):
-        base = (1.0 - damping) / n + damping * dangling / n
-        contrib = norm.join(ranks.select(F.col("v").alias("src"), "r"), on="src") \
-            .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("p")).alias("c"))
-        new = ranks.join(contrib, on="v", how="left").select(
-            "v", "dang", F.col("r").alias("old"),
-            (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("r"))
-        new = _checkpoint(new)
-        row = new.agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
-                      F.sum(F.when(F.col("dang"), F.col("r")).otherwise(0.0)).alias("dangling")).first()
-        ranks = new.select("v", "dang", "r")
-        dangling = row["dangling"] or 0.0
-        if row["delta"] is not None and row["delta"] < tol:
+        return authors.select(F.col("v").alias("author"), F.lit(0.0).alias("score"))
+    weighted = edges.join(out_w, on="src").select(
+        "src", "dst", (F.col("w") / F.col("out")).alias("p"), F.lit(False).alias("own"))
+    selfs = authors.select(F.col("v").alias("src"), F.col("v").alias("dst"), F.lit(0.0).alias("p"),
+                           F.lit(True).alias("own"))
+    links = _checkpoint(weighted.unionByName(selfs).repartition(parts, "src"))
+    teleport = (1.0 - damping) / n
+    ys = _checkpoint(authors.select("v", F.lit(1.0 / n).alias("y")).repartition(parts, "v"))
+
+    def step(scores: DataFrame) -> DataFrame:
+        # The self edge carries the author's previous score, so the change
+        # needs no second join.
+        return links.join(scores.select(F.col("v").alias("src"), "y"), on="src") \
+            .groupBy(F.col("dst").alias("v")) \
+            .agg((F.lit(teleport) + F.lit(damping) * F.sum(F.col("p") * F.col("y"))).alias("y"),
+                 F.max(F.when(F.col("own"), F.col("y"))).alias("old"))
+
+    done = 0
+    while done < max_iterations:
+        rounds = min(batch, max_iterations - done)
+        last = ys
+        for _ in range(rounds):
+            last = step(last)
+        last = _checkpoint(last)
+        done += rounds
+        row = last.agg(F.sum(F.abs(F.col("y") - F.col("old"))).alias("delta"),
+                       F.sum("y").alias("total")).first()
+        ys = last.select("v", "y")
+        if 2.0 * damping / (1.0 - damping) * row["delta"] / row["total"] < tol:
             break
-    return ranks.select(F.col("v").alias("author"), F.col("r").cast("double").alias("score"))
+    total = row["total"]
+    return ys.select(F.col("v").alias("author"), (F.col("y") / F.lit(total)).cast("double").alias("score"))
 
 
 def _thread_sql() -> str:
