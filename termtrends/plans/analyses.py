@@ -6,7 +6,7 @@ lazy DataFrame; nothing is computed until the caller acts on the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from termtrends.operators.filters import epoch_split, popular_posts
@@ -60,6 +60,29 @@ def monthly_top_terms(timed: DataFrame, stop_terms: DataFrame | None, k: int = 2
     return top.select("platform", "month", "rank", "term", "n")
 
 
+def monthly_term_share(timed: DataFrame, stop_terms: DataFrame | None, k: int = 20) -> DataFrame:
+    """Share of each month's term occurrences taken by its top ``k`` terms.
+
+    Per platform and UTC month: the top ``k`` terms with their count ``n``,
+    the month's total occurrences ``total``, the term's ``share`` of it and
+    the running share ``cum_share`` of the terms ranked up to it.  A rising
+    ``cum_share`` at rank ``k`` means the vocabulary is concentrating.
+    The totals and the top lists come from the same per-term counts, which
+    are reduced map-side before their one shuffle.
+    """
+    from termtrends.functions.time import utc_month
+    dated = timed.where(F.col("event_time").isNotNull()).select(
+        "platform", utc_month("event_time").alias("month"), "text")
+    counts = term_counts(post_terms(dated, stop_terms, keep=("platform", "month")), by=("platform", "month"))
+    totals = counts.groupBy("platform", "month").agg(F.sum("n").cast("bigint").alias("total"))
+    top = top_terms(counts, k=k, by=("platform", "month"))
+    w = Window.partitionBy("platform", "month").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+    return top.join(totals, on=["platform", "month"]).select(
+        "platform", "month", "rank", "term", "n", "total",
+        (F.col("n") / F.col("total")).alias("share"),
+        (F.sum("n").over(w) / F.col("total")).alias("cum_share"))
+
+
 def _popular_terms_sql() -> str:
     from termtrends.operators.terms import terms_sql
     from termtrends.sources.dumps import POSTS_SQL
@@ -114,3 +137,24 @@ WHERE rank <= 20"""
 
 
 MONTHLY_TOP_TERMS_SQL = _monthly_top_terms_sql()
+
+
+def _monthly_term_share_sql() -> str:
+    from termtrends.operators.terms import terms_sql
+    from termtrends.sources.captures import TIMED_POSTS_SQL
+    return f"""
+WITH dated AS (SELECT platform, CAST(date_trunc('month', event_time) AS DATE) AS month, text
+               FROM ({TIMED_POSTS_SQL}) p WHERE event_time IS NOT NULL),
+terms AS ({terms_sql('dated', keep=('platform', 'month'))}),
+counts AS (SELECT platform, month, term, count(*) AS n FROM terms GROUP BY ALL),
+totals AS (SELECT platform, month, sum(n) AS total FROM counts GROUP BY ALL),
+top AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY platform, month ORDER BY n DESC, term) AS rank FROM counts) r
+  WHERE rank <= 20)
+SELECT platform, month, CAST(rank AS INTEGER) AS rank, term, n, CAST(total AS BIGINT) AS total,
+       n / total AS share,
+       sum(n) OVER (PARTITION BY platform, month ORDER BY rank) / total AS cum_share
+FROM top JOIN totals USING (platform, month)"""
+
+
+MONTHLY_TERM_SHARE_SQL = _monthly_term_share_sql()

@@ -207,6 +207,11 @@ def monthly_top_terms_job(spark, tables_dir):
     return analyses.monthly_top_terms(timed(spark, tables_dir), stop_terms(spark, tables_dir))
 
 
+def monthly_term_share_job(spark, tables_dir):
+    """Top terms per platform and month with their share of the month's term occurrences."""
+    return analyses.monthly_term_share(timed(spark, tables_dir), stop_terms(spark, tables_dir))
+
+
 def term_document_frequency_job(spark, tables_dir):
     return terms.term_document_frequency(timed(spark, tables_dir), stop_terms(spark, tables_dir))
 
@@ -258,6 +263,12 @@ def author_activity_job(spark, tables_dir):
     return activity.author_activity(_current_comments(spark, tables_dir))
 
 
+def thread_reply_lag_job(spark, tables_dir):
+    """How long replies take to arrive, per forum: exact median and mean delay."""
+    from termtrends.operators import activity
+    return activity.thread_reply_lag(_current_comments(spark, tables_dir))
+
+
 def forum_activity_job(spark, tables_dir):
     from termtrends.operators import activity
     return activity.forum_activity(_current_comments(spark, tables_dir))
