@@ -83,12 +83,18 @@ def top_movers(changes: DataFrame, m: int = 10) -> DataFrame:
     return down.unionByName(up)
 
 
-def emerging_from_lists(lists: DataFrame) -> DataFrame:
-    """Terms of the after list missing from the before list."""
+def emerging_from_lists(lists: DataFrame, k: int = 100) -> DataFrame:
+    """Terms of the after list missing from the before list.
+
+    The before list holds at most ``k`` rows, so it is broadcast when ``k``
+    is within the bound; a larger list is left to the planner.
+    """
     before = lists.where(F.col("period") == BEFORE).select("term")
+    if k <= MAX_BROADCAST_TOP_LIST:
+        before = F.broadcast(before)
     after = lists.where(F.col("period") == AFTER).select(
         "term", F.col("rank").cast("bigint").alias("rank_after"), F.col("n").alias("n_after"))
-    return after.join(F.broadcast(before), on="term", how="left_anti")
+    return after.join(before, on="term", how="left_anti")
 
 
 def year_top_lists(tweets: DataFrame, stop_terms: DataFrame | None, year_before: str = "2012",
@@ -116,7 +122,7 @@ def hashtag_trends(tweets: DataFrame, stop_terms: DataFrame | None, year_before:
 
 def emerging_terms(tweets: DataFrame, stop_terms: DataFrame | None, year_before: str = "2012",
                    year_after: str = "2014", k: int = 100) -> DataFrame:
-    return emerging_from_lists(year_top_lists(tweets, stop_terms, year_before, year_after, k))
+    return emerging_from_lists(year_top_lists(tweets, stop_terms, year_before, year_after, k), k)
 
 
 def _year_lists_sql(a: str = "2012", b: str = "2014", k: int = 100) -> str:
