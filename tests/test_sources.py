@@ -64,6 +64,11 @@ TWEET_LINES = [
     (7, '{"id": "14", "text": "q", "retweet_count": "n/a"}'),
     (8, '{"id": 15, "text": 5}'),
     (9, '[1, 2]'),
+    (10, '{"id": 16, "text": "a"} trailing'),
+    (11, '{"id": 17, "text": "b"}{"id": 18, "text": "c"}'),
+    (12, '{"id": 19, "text": "d"}]'),
+    (13, '{"id": 20, "text": "e"}, {"id": 21, "text": "f"}'),
+    (14, '  {"id": 22, "text": "g} z"}  '),
 ]
 
 
@@ -72,10 +77,11 @@ def test_tweet_lines(spark):
     posts, quarantine = lines.ingest_tweet_lines(df)
     got = {r["line_id"]: (r["tweet_id"], r["text"], r["created_at"], r["popularity"]) for r in posts.collect()}
     assert got == {1: (10, "hi", "Wed Jan 18 10:00:00 +0000 2012", 100), 2: (11, "yo", None, 7),
-                   7: (None, "q", None, None)}
+                   7: (None, "q", None, None), 14: (22, "g} z", None, None)}
     reasons = {r["line_id"]: r["reason"] for r in quarantine.collect()}
     assert reasons == {3: "delete_notice", 4: "no_text", 5: "invalid_json", 6: "blank", 8: "no_text",
-                       9: "invalid_json"}
+                       9: "invalid_json", 10: "invalid_json", 11: "invalid_json", 12: "invalid_json",
+                       13: "invalid_json"}
 
 
 def test_comment_lines(spark):
