@@ -88,6 +88,23 @@ def comment_authors(current_comments: DataFrame) -> DataFrame:
         F.col("author").isNotNull() & (F.col("author") != F.lit(DELETED_MARKER))).distinct()
 
 
+def reply_reciprocity(current_comments: DataFrame) -> DataFrame:
+    """Per author who replies to others: partners, partners who replied back, share.
+
+    A partner is an author this author replied to (``[deleted]`` and
+    self-replies left out).  Each edge is matched with its reverse by an
+    equi-join on the author pair, so a prolific author's edges spread over
+    many tasks; the per-author counts are then two-phase aggregates.
+    """
+    edges = reply_edges(current_comments).select("src", "dst")
+    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).alias("back"))
+    matched = edges.join(back, on=["src", "dst"], how="left")
+    return matched.groupBy(F.col("src").alias("author")).agg(
+        F.count(F.lit(1)).alias("partners"),
+        F.count("back").alias("mutual"),
+        (F.count("back") / F.count(F.lit(1))).alias("share"))
+
+
 def reply_components(current_comments: DataFrame, max_iterations: int = 200) -> DataFrame:
     """Connected components of authors linked by replies (undirected).
 
@@ -199,3 +216,17 @@ SELECT d.root_id, r.forum, count(*) AS comments, max(d.depth) AS max_depth,
        count(DISTINCT CASE WHEN m.author <> '[deleted]' THEN m.author END) AS authors
 FROM depths d JOIN c m ON m.comment_id = d.comment_id LEFT JOIN c r ON r.comment_id = d.root_id
 WHERE d.root_id IS NOT NULL GROUP BY d.root_id, r.forum"""
+
+
+def _reply_edges_sql() -> str:
+    from termtrends.sources.captures import LATEST_COMMENTS_SQL
+    return f"""
+WITH c AS ({LATEST_COMMENTS_SQL}),
+edges AS (SELECT DISTINCT a.author AS src, p.author AS dst FROM c a JOIN c p ON a.parent_id = p.comment_id
+          WHERE a.author <> '[deleted]' AND p.author <> '[deleted]' AND a.author <> p.author)"""
+
+
+# DuckDB SQL for each replying author's partners and the share who replied back.
+REPLY_RECIPROCITY_SQL = _reply_edges_sql() + """
+SELECT e.src AS author, count(*) AS partners, count(r.src) AS mutual, count(r.src) / count(*) AS share
+FROM edges e LEFT JOIN edges r ON r.src = e.dst AND r.dst = e.src GROUP BY e.src"""

@@ -372,6 +372,12 @@ def reply_components_job(spark, tables_dir):
     return graph.reply_components(_current_comments(spark, tables_dir))
 
 
+def reply_reciprocity_job(spark, tables_dir):
+    """Per replying author: reply partners and the share of them who replied back."""
+    from termtrends.operators import graph
+    return graph.reply_reciprocity(_current_comments(spark, tables_dir))
+
+
 def reply_pagerank_job(spark, tables_dir):
     from termtrends.operators import graph
     return graph.reply_pagerank(_current_comments(spark, tables_dir))

@@ -90,3 +90,21 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for a in authors:
         assert abs(got[a] - r[idx[a]]) < 1e-9
+
+
+def test_reply_reciprocity_matches_brute_force(spark):
+    got = {r["author"]: (r["partners"], r["mutual"], r["share"])
+           for r in graph.reply_reciprocity(_comments(spark)).collect()}
+    edges = set()
+    for c, p in PARENTS.items():
+        if p in PARENTS:
+            a, b = AUTHORS[c], AUTHORS[p]
+            if a != "[deleted]" and b != "[deleted]" and a != b:
+                edges.add((a, b))
+    want = {}
+    for a in {s for s, _ in edges}:
+        partners = {d for s, d in edges if s == a}
+        mutual = {d for d in partners if (d, a) in edges}
+        want[a] = (len(partners), len(mutual), len(mutual) / len(partners))
+    assert got == want
+    assert any(m > 0 for _, m, _ in want.values())
