@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -12,13 +13,15 @@ from termtrends.sources import dumps
 
 
 def analysis_report(spark: SparkSession, tweet_dump: DataFrame, comment_dump: DataFrame,
-                    stop_terms: DataFrame, out_dir: str, keyword: str, probe: str) -> DataFrame:
+                    stop_terms: DataFrame, out_dir: str, keyword: str, probe: str,
+                    parallel: int = 4) -> DataFrame:
     """Build the posts table, run every analysis on it, write each result.
 
     Results go to ``out_dir/<analysis>`` and replace what a previous run
     wrote there.  Returns one row per analysis with the rows written.  The
     posts table is written once (partitioned by platform) and every analysis
-    reads it, so the dumps are scanned a single time.
+    reads it, so the dumps are scanned a single time.  Up to ``parallel``
+    analyses run at once.
     """
     posts_path = os.path.join(out_dir, "posts")
     dumps.write_posts(dumps.build_posts(tweet_dump, comment_dump), posts_path)
@@ -35,11 +38,17 @@ def analysis_report(spark: SparkSession, tweet_dump: DataFrame, comment_dump: Da
         "unique_terms": compare.unique_terms(posts, stop_terms, keyword),
         "length_comparison": compare.length_comparison(spark, compare.length_histogram(posts)),
     }
-    written = []
-    for name, df in results.items():
+
+    def write(name: str) -> tuple[str, int]:
         path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        written.append((name, spark.read.parquet(path).count()))
+        results[name].write.mode("overwrite").parquet(path)
+        return name, spark.read.parquet(path).count()
+
+    # The analyses are independent jobs over the same table; submitting them
+    # from a few threads lets the scheduler fill the slots that one job's
+    # narrow stages leave idle.
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        written = list(pool.map(write, results))
     return spark.createDataFrame(written, "analysis string, rows bigint")
 
 
