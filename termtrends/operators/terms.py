@@ -58,10 +58,16 @@ def top_terms(counts: DataFrame, k: int = 20, by: tuple[str, ...] = ("platform",
 
     ``row_number() <= k`` lets Spark insert a partial window group limit
     before the shuffle, so each task forwards at most ``k`` rows per group
-    and a huge group never lands whole on one task.
+    and a huge group never lands whole on one task.  Spark does that only
+    for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``; a
+    larger ``k`` numbers the terms over range slices instead.
     """
     if not by:
         return _top_terms_global(counts, k)
+    threshold = int(counts.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if k > threshold:
+        ranked = term_ranks(counts, by).where(F.col("rank") <= k)
+        return ranked.select(*by, F.col("rank").cast("int"), "term", "n")
     w = Window.partitionBy(*by).orderBy(*_term_order())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(*by, F.col("rank").cast("int"), "term", "n")

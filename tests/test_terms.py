@@ -48,3 +48,17 @@ def test_terms_keep_repeats(spark, stop):
     df = spark.createDataFrame([("ab cd cd", "p"), ("ab cd cd", "p")], "text string, platform string")
     got = {r["term"]: r["count"] for r in post_terms(df, None).groupBy("term").count().collect()}
     assert got == {"ab": 2, "cd": 4}
+
+
+def test_top_terms_beyond_group_limit_threshold(spark):
+    # Made-up counts with ties: 3,000 terms over two groups, n from 0 to 39.
+    rows = [("p" + str(i % 2), "t%04d" % i, (i * 7919) % 40) for i in range(3000)]
+    counts = spark.createDataFrame(rows, "platform string, term string, n long")
+    from termtrends.operators.terms import top_terms
+    for k in (5, 1200):
+        got = sorted((r["platform"], r["rank"], r["term"], r["n"]) for r in top_terms(counts, k=k).collect())
+        want = []
+        for p in ("p0", "p1"):
+            ordered = sorted((r for r in rows if r[0] == p), key=lambda r: (-r[2], r[1]))[:k]
+            want += [(p, i + 1, t, n) for i, (_, t, n) in enumerate(ordered)]
+        assert got == sorted(want)
