@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtrends.llm.tables import SPACE_CHARS, documents, written
+from termtrends.llm.tables import SPACE_CHARS, documents
+from termtrends.session import written
 
 # 2^12 sketch registers: a standard error of 1.6 %.
 SKETCH_BITS = 12

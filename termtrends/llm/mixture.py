@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termtrends.llm.tables import documents, word_count, written
-from termtrends.session import bounded_broadcast
+from termtrends.llm.tables import documents, word_count
+from termtrends.session import bounded_broadcast, written
 
 BITS = 10
 BUCKETS = 1 << BITS

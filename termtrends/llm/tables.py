@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 import types
-import uuid
 from collections.abc import Callable
 from typing import Any
 
@@ -12,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtrends.session import read_table, shared_dir, ship_by_value
+from termtrends.session import read_table, ship_by_value
 
 # The six ASCII white-space characters separate words.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -23,22 +22,6 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
-def new_path(spark: SparkSession, name: str) -> str:
-    """An unused folder in the cluster's shared folder."""
-    return f"{shared_dir(spark)}/termtrends/{name}-{uuid.uuid4().hex}"
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as a table in the shared folder and read back.
-
-    Later steps then neither repeat its work nor depend on the executors
-    that did it.
-    """
-    path = new_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def word_count(text: Column) -> Column:
     """Number of words of a text; null counts as no text."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACE_CHARS))

@@ -21,8 +21,8 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termtrends.llm.tables import documents, kept_in_worker, new_path
-from termtrends.session import ship_by_value
+from termtrends.llm.tables import documents, kept_in_worker
+from termtrends.session import fresh_dir, ship_by_value
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
@@ -184,7 +184,7 @@ def token_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The vocabulary comes from the folder that TOKENIZER_DIR names.
     """
-    path = new_path(spark, "token-file")
+    path = fresh_dir(spark, "token-file")
     write_token_file(documents(spark, tables_dir), path, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     return summarise_token_file(spark, path)
 
