@@ -10,7 +10,6 @@ together from their words.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 from collections.abc import Iterable, Iterator
 
@@ -20,6 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termtrends.llm.tables import documents, kept_in_worker
 from termtrends.session import ship_by_value
@@ -48,7 +48,7 @@ with recursive step as (
                     from step where best is not null and before is distinct from best % 1048576)
               window v as (partition by w order by p))
         left join merges on a = t and b = next))
-select w, string_agg(t, ' ' order by p) as ids, string_agg(hexed, '' order by p) as hexed
+select w, list(t order by p) as ids, string_agg(hexed, '' order by p) as hexed
 from step join vocabulary on id = t where best is null group by w
 """
 
@@ -71,7 +71,7 @@ with recursive step as (
                                       from step where best is not null)))
                     where not gone))
         left join merges on a = t and b = next))
-select w, string_agg(t, ' ' order by p) as ids, string_agg(hexed, '' order by p) as hexed
+select w, list(t order by p) as ids, string_agg(hexed, '' order by p) as hexed
 from step join vocabulary on id = t where best is null group by w
 """
 
@@ -88,13 +88,13 @@ def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
 class WordEncoder:
     """Encodes words by SQL; keeps the words it has seen, up to ``known_words``.
 
-    ``words`` and ``pieces`` map text to its ids, joined by a space, and to
-    the bytes that those ids decode to.
+    ``words`` maps a word to its ids, as packed 32-bit integers, and to the
+    bytes that those ids decode to.
     """
 
     def __init__(self, ranks: dict[bytes, int], known_words: int = KNOWN_WORDS):
         self.ranks, self.known_words = ranks, known_words
-        self.words: dict[str, tuple[str, bytes]] = {}
+        self.words: dict[str, tuple[bytes, bytes]] = {}
         self.split = regex.compile(SPLIT)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         pairs = np.array([(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
@@ -114,7 +114,7 @@ class WordEncoder:
         for word in set(words).difference(self.words):
             data = word.encode()
             if data in self.ranks:
-                self.words[word] = (str(self.ranks[data]), data)
+                self.words[word] = (self.ranks[data].to_bytes(4, "little"), data)
             else:
                 (short if len(data) <= LONG_WORD else long).append((word, data))
         for some, query in ((short, ENCODE), (long, ENCODE_LONG)):
@@ -127,10 +127,10 @@ class WordEncoder:
         self._table("start", w=np.repeat(np.arange(len(some), dtype=np.int32), lengths), p=(np.arange(len(first)) - first).astype(np.int32),
                     t=self.byte_ids[np.frombuffer(b"".join(data for _, data in some), np.uint8)])
         for i, ids, hexed in self.db.execute(query).fetchall():
-            self.words[some[i][0]] = (ids, bytes.fromhex(hexed))
+            self.words[some[i][0]] = (np.array(ids, "<i4").tobytes(), bytes.fromhex(hexed))
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[str, bytes]]:
-        """The ids of every text, joined by a space, and the bytes they decode to.
+    def encode(self, texts: list[str]) -> Iterator[tuple[bytes, bytes]]:
+        """The packed ids of every text and the bytes they decode to.
 
         A text is cut before each space that a word follows, where no token
         can cross, so that repeated pieces are split and encoded only once.
@@ -143,22 +143,21 @@ class WordEncoder:
         pieces = {}
         for piece, found in split.items():
             parts = [self.words[word] for word in found]
-            pieces[piece] = parts[0] if len(parts) == 1 else (" ".join([x[0] for x in parts]), b"".join([x[1] for x in parts]))
+            pieces[piece] = parts[0] if len(parts) == 1 else (b"".join([x[0] for x in parts]), b"".join([x[1] for x in parts]))
         pieces.pop("", None)
         for found in cut:
             parts = [pieces[piece] for piece in found if piece]
-            yield " ".join([x[0] for x in parts]), b"".join([x[1] for x in parts])
+            yield b"".join([x[0] for x in parts]), b"".join([x[1] for x in parts])
 
 
 def encode_texts(docs: DataFrame, rank_file: str, batch_chars: int = 4_000_000) -> DataFrame:
-    """Tokens of every whole text of ``docs`` (doc_id, text), decoded again.
+    """Tokens of every whole text of ``docs`` (doc_id, text), and what they decode to.
 
-    Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined
-    by one space) and ``decoded_sha256`` (of the decoded bytes).  A null text
-    counts as empty and has no token.  ``rank_file`` is shipped to the tasks.
+    Returns ``doc_id``, ``ids`` and ``decoded``, the bytes that the ids stand
+    for.  A null text counts as empty and has no token; repeated rows are
+    encoded alike.  ``rank_file`` is shipped to the tasks.
     """
-    spark = docs.sparkSession
-    spark.sparkContext.addFile(rank_file)
+    docs.sparkSession.sparkContext.addFile(rank_file)
     name = os.path.basename(rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,23 +165,31 @@ def encode_texts(docs: DataFrame, rank_file: str, batch_chars: int = 4_000_000)
             encoder = kept_in_worker(f"word encoder {name}", lambda: WordEncoder(read_ranks(lines)))
         for batch in batches:
             texts = [text or "" for text in batch["text"].to_pylist()]
-            rows, start, size = [], 0, 0
+            start, size = 0, 0
             for end, text in enumerate(texts, 1):
                 size += len(text)
                 if size >= batch_chars or end == len(texts):
-                    rows += [(ids.count(" ") + 1 if ids else 0, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(data).hexdigest())
-                             for ids, data in encoder.encode(texts[start:end])]
+                    ids, decoded = zip(*encoder.encode(texts[start:end]))
+                    ends = np.cumsum([0, *map(len, ids)]) // 4
+                    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                    yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(start, end - start), lists, pa.array(decoded, pa.binary())],
+                                                     ["doc_id", "ids", "decoded"])
                     start, size = end, 0
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string()),
-                 pa.array([r[2] for r in rows], pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
+
+
+def rank_file_path() -> str:
+    """The rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
 def byte_bpe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document encoded and decoded with the vocabulary in the folder TOKENIZER_DIR."""
-    return encode_texts(documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    """Every document encoded and decoded, with the number of its tokens and digests of both results."""
+    return encode_texts(documents(spark, tables_dir), rank_file_path()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 ship_by_value(__name__)

@@ -32,9 +32,8 @@ def line_passes(line: Column) -> Column:
     tight = F.btrim(line, F.lit(SPACE_CHARS))
     menu = F.length(line) - F.length(F.replace(line, F.lit("|"), F.lit("")))
     noise = F.regexp_count(line, F.lit(r"[#*$%&<>]+|!{2,}"))
-    return (tight == "") | ((F.length(tight) >= 80) | F.substring(tight, -4, 4).rlike(SENTENCE_END))
-                            & (menu < 2) & (noise * 50 < F.length(line))
-                            & ~line.rlike(BOILERPLATE))
+    reads = (F.length(tight) >= 80) | F.substring(tight, -4, 4).rlike(SENTENCE_END)
+    return (tight == "") | (reads & (menu < 2) & (noise * 50 < F.length(line)) & ~line.rlike(BOILERPLATE))
 
 
 def clean_lines(docs: DataFrame, max_lost: float = 0.2, min_words: int = 50) -> DataFrame:
