@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtrends.llm.tables import SPACE_CHARS, SPACES, documents
+from termtrends.llm.tables import SPACE_CHARS, SPACES, documents, rows_where, with_text
 
 SYMBOLS = r"[#*$%&|<>]"
 # A sentence ends in one of these marks, perhaps followed by closing quotes or brackets.
@@ -119,5 +119,4 @@ def line_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_clean(docs: DataFrame) -> DataFrame:
     """The accepted documents with their failing lines removed, in the columns of ``docs``."""
-    kept = clean_lines(docs).where("kept")
-    return kept.select(*[F.col("clean_text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    return rows_where(clean_lines(docs), F.col("kept"), **with_text(docs.columns, "clean_text"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtrends.llm.tables import SPACE_CHARS, documents
+from termtrends.llm.tables import SPACE_CHARS, documents, rows_where, with_text
 from termtrends.session import written
 
 # 2^12 sketch registers: a standard error of 1.6 %.
@@ -74,5 +74,5 @@ def line_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_wide_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without boilerplate lines, and without the documents that held nothing else."""
-    cleaned = without_wide_lines(docs).where((F.col("n_removed") == 0) | (F.btrim("clean_text", F.lit(SPACE_CHARS)) != ""))
-    return cleaned.select(*[F.col("clean_text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    holds_text = (F.col("n_removed") == 0) | (F.btrim("clean_text", F.lit(SPACE_CHARS)) != "")
+    return rows_where(without_wide_lines(docs), holds_text, **with_text(docs.columns, "clean_text"))

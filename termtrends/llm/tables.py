@@ -28,6 +28,21 @@ def word_count(text: Column) -> Column:
     return F.when(trimmed == "", F.lit(0)).otherwise(F.size(F.split(trimmed, SPACES))).cast("long")
 
 
+def rows_where(df: DataFrame, verdict: Column, **columns: Column) -> DataFrame:
+    """``columns`` of the rows for which ``verdict`` holds.
+
+    A plain filter is pushed below the columns that it reads and computes them
+    a second time, with all that they are made of; a generator is not.
+    """
+    kept = F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))
+    return df.select(F.explode(F.when(verdict, kept)).alias("kept")).select("kept.*")
+
+
+def with_text(columns: list[str], text: str) -> dict[str, Column]:
+    """The fields of ``row`` under ``columns``, with the column ``text`` in place of its text."""
+    return {c: F.col(text) if c == "text" else F.col("row")[c] for c in columns}
+
+
 def crc_of_id(column: str) -> Column:
     """Unsigned crc32 of an id written as text, for fixed held-out folds."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary"))
