@@ -52,7 +52,7 @@ def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     # A word's hash sums a random number per byte times a power of an odd base for its place.
     place = np.arange(len(data)) - np.repeat(blanks, np.diff(np.append(blanks, len(data))))
     powers = np.cumprod(np.full(int(place.max()) + 1, 0x5851F42D4C957F2D, np.uint64))
-    words = mix64(np.add.reduceat(_BYTES[data] * powers[place], blanks[:-1]))
+    words = mix64(np.add.reduceat((_BYTES[data] * powers[place])[:-1], blanks[:-1]))
     n = max(1, len(words) - WORDS + 1)
     runs = np.zeros(n, np.uint64)
     for k in range(min(WORDS, len(words))):
