@@ -8,8 +8,9 @@ their weighted Jaccard similarity, and a document throws only as many darts as
 the signature needs, however many elements it has.
 
 Documents that share a band of coordinates are compared exactly.  Equal texts
-are one node from the start, and large buckets link to leading members, drawn
-anew in every round, so no step pairs up a whole group.
+are one node from the start.  The members of a large bucket are compared with
+two leaders and then dealt into smaller buckets by a further band, so no step
+pairs up a whole group.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 32, 6
 COORDINATES = BANDS * ROWS
 # Buckets of up to this many different texts compare every pair.
-SMALL_BUCKET = 8
+SMALL_BUCKET = 24
+# Texts that agree on this many bands in a row are so alike that their leaders link them.
+MOST_BANDS = 5
 
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _SEED = np.uint64(0x9E3779B97F4A7C15)
@@ -106,23 +109,25 @@ class Darts:
 
 
 def signatures(texts: DataFrame) -> DataFrame:
-    """``node`` and ``bands``, one hash for each band of its signature; no row for texts without a word."""
+    """``node``, ``bands`` (one hash for each) and ``sketch`` (a byte for each coordinate); no row for texts without a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         darts = Darts()
         for batch in batches:
-            nodes, bands = [], []
+            nodes, bands, sketches = [], [], []
             for node, text in zip(batch["node"].to_pylist(), batch["text"]):
                 elements, weights = shingles(text.as_py())
                 if len(elements):
-                    rows = darts.signature(elements, weights).reshape(BANDS, ROWS)
+                    signature = darts.signature(elements, weights)
+                    rows = signature.reshape(BANDS, ROWS)
                     nodes.append(node)
+                    sketches.append((signature >> np.uint64(56)).astype(np.uint8).tobytes())
                     bands.append(mix64((rows * _BYTES[:ROWS]).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)))
             flat = pa.array(np.concatenate(bands).view(np.int64) if bands else np.zeros(0, np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.binary()), pa.ListArray.from_arrays(
-                pa.array(np.arange(len(nodes) + 1) * BANDS, pa.int32()), flat)], ["node", "bands"])
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(nodes) + 1) * BANDS, pa.int32()), flat)
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.binary()), lists, pa.array(sketches, pa.binary())], ["node", "bands", "sketch"])
 
-    return texts.select("node", "text").mapInArrow(run, "node binary, bands array<long>")
+    return texts.select("node", "text").mapInArrow(run, "node binary, bands array<long>, sketch binary")
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -133,41 +138,51 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose texts are at least ``SIMILARITY`` alike."""
+    """The pairs (a, b) of nodes whose texts are at least ``SIMILARITY`` alike.
+
+    Only pairs that agree on enough coordinates have their texts compared; the
+    bound lies five standard deviations below ``SIMILARITY``.
+    """
+    enough = COORDINATES * (SIMILARITY - 5 * (SIMILARITY * (1 - SIMILARITY) / COORDINATES) ** 0.5)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, value = None, None
         for batch in batches:
-            keep = []
-            for a, left, right in zip(batch["a"].to_pylist(), batch["left"], batch["right"]):
-                if a != known:
-                    known, value = a, shingles(left.as_py())
-                keep.append(similarity(value, shingles(right.as_py())) >= SIMILARITY)
+            sketches = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, COORDINATES) for c in ("sketch_a", "sketch_b")]
+            keep = (sketches[0] == sketches[1]).sum(axis=1) >= enough
+            for i in np.flatnonzero(keep):
+                if batch["a"][i].as_py() != known:
+                    known, value = batch["a"][i].as_py(), shingles(batch["text_a"][i].as_py())
+                keep[i] = similarity(value, shingles(batch["text_b"][i].as_py())) >= SIMILARITY
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-            .join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-            .select("a", "b", "left", "right").mapInArrow(run, "a binary, b binary"))
+    side = lambda c: texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"), F.col("sketch").alias(f"sketch_{c}"))
+    return (pairs.join(side("b"), "b").join(side("a"), "a")
+            .select("a", "b", "text_a", "text_b", "sketch_a", "sketch_b").mapInArrow(run, "a binary, b binary"))
 
 
-def _candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs to compare from bucket members (bucket, node, class and the bucket's size n).
+def candidate_pairs(signed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes to compare, from their ``signatures``.
 
-    In the first turn, small buckets pair all their members.  In the larger
-    ones that still hold more than one class, every member is paired with the
-    leading members of other classes.
+    Small buckets pair all their members.  In a larger one every member is
+    paired with two leaders, the same nodes in all buckets that hold them, and
+    meets the others again in buckets that share the next band too.
     """
-    pairs = []
-    if turn == 0:
-        small = members.where(F.col("n") <= SMALL_BUCKET).select("bucket", "node")
+    members = signed.select("node", F.posexplode("bands").alias("band", "value")).select(
+        "node", "band", F.xxhash64("band", "value").alias("bucket"))
+    place, pairs = F.xxhash64("node"), []
+    for agreed in range(1, MOST_BANDS + 1):
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(place).alias("first"), F.max(place).alias("last")).where("n > 1")
+        members = written(members.join(sizes, "bucket"), "duplicate-members")
+        small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
         pairs.append(small.alias("x").join(small.alias("y"), "bucket").where("x.node < y.node").select("x.node", "y.node"))
-    members = members.where(F.col("n") > SMALL_BUCKET)
-    order = F.struct(F.xxhash64("node", "bucket", F.lit(turn)).alias("o"), F.col("node"), F.col("class"))
-    leaders = members.groupBy("bucket").agg(
-        F.min(order).alias("first"), F.max(order).alias("last"), F.min("class").alias("c1"), F.max("class").alias("c2")).where("c1 != c2")
-    led = members.join(leaders, "bucket").select("node", "class", F.explode(F.array("first", "last")).alias("to"))
-    pairs.append(led.where(F.col("class") != F.col("to.class")).select("node", "to.node"))
-    return reduce(DataFrame.union, pairs).toDF("x", "y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        leaders = large.where(place.isin(F.col("first"), F.col("last"))).select("bucket", F.col("node").alias("leader"))
+        pairs.append(leaders.join(large, "bucket").where("leader != node").select("leader", "node"))
+        if large.isEmpty():
+            break
+        further = F.get("bands", (F.col("band") + agreed) % BANDS)
+        members = large.join(signed.select("node", "bands"), "node").select("node", "band", F.xxhash64("bucket", further).alias("bucket"))
+    return reduce(DataFrame.union, pairs).toDF("a", "b").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -177,33 +192,21 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     ``SIMILARITY`` like the next, joins them.  ``class_id`` is the smallest
     doc_id of the class and ``keep`` marks that document.  Texts without a
     word, null ones too, form no class with others: each is kept, with its own
-    id as class.  Rounds go on until one finds no new link.
+    id as class.
     """
     named = docs.select("doc_id", "text", F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary"))).alias("node"))
     ids = written(named.select("doc_id", "node"), "duplicate-ids")
     firsts = ids.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     # One row for each distinct text; without an id, rows of one text are alike.
-    buckets = written(signatures(named.join(firsts, (named["node"] == firsts["node"]) & named["doc_id"].eqNullSafe(firsts["doc_id"]), "left_semi"))
-                      .select("node", F.posexplode("bands").alias("band", "value"))
-                      .select("node", F.xxhash64("band", "value").alias("bucket")).distinct(), "duplicate-buckets")
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = written(buckets.join(shared, "bucket").withColumn("class", F.col("node")), "duplicate-members")
-    wanted = members.select("node").distinct().join(firsts, "node").withColumnsRenamed({"node": "wanted", "doc_id": "wanted_id"})
-    texts = written(named.join(wanted, (F.col("node") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
-                    .select("node", "text").dropDuplicates(["node"]), "duplicate-texts")
-
-    links, turn = None, 0
-    while True:
-        found = written(similar_pairs(_candidates(members, turn), texts), "duplicate-links")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        classes = written(connected_components(links), "duplicate-classes").withColumnRenamed("component", "joined")
-        members = written(members.join(classes, "node", "left")
-                          .where(F.col("n") > SMALL_BUCKET).select("bucket", "node", "n", F.coalesce("joined", "class").alias("class")), "duplicate-members")
-        turn += 1
-    if links is None:
-        classes = members.select("node", F.col("class").alias("joined")).limit(0)
+    signed = written(signatures(named.join(firsts, (named["node"] == firsts["node"]) & named["doc_id"].eqNullSafe(firsts["doc_id"]), "left_semi"))
+                     .dropDuplicates(["node"]), "duplicate-signatures")
+    pairs = written(candidate_pairs(signed), "duplicate-pairs")
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("node").join(firsts, "node").join(signed.select("node", "sketch"), "node") \
+        .withColumnsRenamed({"node": "wanted", "doc_id": "wanted_id"})
+    texts = written(named.join(wanted, (F.col("node") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("wanted_id")))
+                    .select("node", "text", "sketch").dropDuplicates(["node"]), "duplicate-texts")
+    links = written(similar_pairs(pairs, texts), "duplicate-links")
+    classes = written(connected_components(links), "duplicate-classes").withColumnRenamed("component", "joined")
 
     joined = ids.join(classes, "node", "left").withColumn("class", F.coalesce("joined", "node"))
     best = firsts.join(classes, "node", "left").groupBy(F.coalesce("joined", "node").alias("class")).agg(F.min(
