@@ -116,7 +116,7 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     texts when nothing was learned.
     """
     names = sorted(prototypes)
-    matrix = np.array([prototypes[name] for name in names], np.float32).reshape(len(names), -1)
+    matrix = np.array([prototypes[name] for name in names], np.float32).reshape(len(names), DIMENSIONS)
     matrix = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
     kept = [c for c in docs.columns if c != "text"]
 

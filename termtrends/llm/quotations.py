@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from termtrends.operators.graph import thread_depth
 from termtrends.session import written
 
-MARKS = r"^(?:[ \t]*>)+[ \t]?"
+MARKS = r"^[ \t>]*>[ \t]?"
 # A line such as "Ann wrote:" that stands directly above a deeper quote.
-ATTRIBUTION = r"(?m)^((?:[ \t]*>)*)[^\n>]*\b(?:wrote|writes|schrieb|escribió|a écrit)[ \t]?:[ \t]*\n(?=\1[ \t]*>)"
+ATTRIBUTION = r"(?m)^((?:[ \t>]*>)?)[^\n>]*\b(?:wrote|writes|schrieb|escribió|a écrit)[ \t]?:[ \t]*\n(?=\1[ \t]*>)"
 
 
 def with_passages(messages: DataFrame) -> DataFrame:
