@@ -52,7 +52,7 @@ def utf16_length(text: str | Column) -> Column:
 def whole_number(text: str | Column) -> Column:
     """An optionally signed base-10 whole number in bigint range, else null."""
     t = _col(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def retweet_popularity(retweet_count: str | Column) -> Column:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # ("Wed ") are dropped before parsing.
 TWEET_TIME_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 ISO_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ssX"
+# 9999-12-31 23:59:59 UTC.
+LAST_SECOND = 253402300799
 
 
 def _col(c: str | Column) -> Column:
@@ -24,10 +26,10 @@ def _col(c: str | Column) -> Column:
 def tweet_event_time(created_at: str | Column) -> Column:
     c = _col(created_at)
     classic = F.when(
-        c.rlike(r"^[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"),
+        c.rlike(r"^[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}\z"),
         F.try_to_timestamp(F.substring(c, 5, 1 << 20), F.lit(TWEET_TIME_PATTERN)))
     iso = F.when(
-        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"),
+        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"),
         F.try_to_timestamp(c, F.lit(ISO_TIME_PATTERN)))
     return F.coalesce(classic, iso)
 
@@ -35,13 +37,14 @@ def tweet_event_time(created_at: str | Column) -> Column:
 def epoch_seconds(created_utc: str | Column) -> Column:
     """Epoch seconds from digits with an optional '.0'-style fraction."""
     c = _col(created_utc)
-    return F.when(c.rlike(r"^[0-9]+(\.[0-9]+)?$"), c.try_cast("decimal(38,9)"))
+    return F.when(c.rlike(r"^[0-9]+(\.[0-9]+)?\z"), c.try_cast("decimal(38,9)"))
 
 
 def comment_event_time(created_utc: str | Column) -> Column:
+    """UTC time of whole epoch seconds; null beyond the last timestamp."""
     c = _col(created_utc)
-    return F.when(c.rlike(r"^[0-9]+(\.0+)?$"),
-                  F.timestamp_seconds(F.regexp_extract(c, r"^([0-9]+)", 1).try_cast("bigint")))
+    seconds = F.regexp_extract(c, r"^([0-9]+)", 1).try_cast("bigint")
+    return F.when(c.rlike(r"^[0-9]+(\.0+)?\z") & (seconds <= LAST_SECOND), F.timestamp_seconds(F.least(seconds, F.lit(LAST_SECOND))))
 
 
 def utc_day(ts: str | Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termtrends.functions.time import utc_day
@@ -41,19 +41,21 @@ def distinctive_forum_terms(timed: DataFrame, stop_terms: DataFrame | None, k: i
 
 
 def burst_detection(timed: DataFrame, stop_terms: DataFrame | None, k: float = 3.0, m: int = 20,
-                    lookback_days: int = 28) -> DataFrame:
+                    lookback_days: int = 28, only: Column | None = None) -> DataFrame:
     """Days on which a term's count is at least ``m`` and ``k * (base + 1)``.
 
     base is the mean daily count over the previous ``lookback_days`` days
     (missing days count 0), limited to days on or after the platform's first
     day with posts.  The look-back sum is a range window over a term's days,
     so a window partition never holds more rows than there are days.
+    ``only`` is a condition on ``term`` that leaves other terms out.
     """
     dated = timed.where(F.col("event_time").isNotNull()).select(
         "platform", "text", F.unix_date(utc_day("event_time")).alias("d"))
     # One row per platform, a bound known before running, so it is broadcast.
     first = F.broadcast(dated.groupBy("platform").agg(F.min("d").alias("first_d")))
-    daily = term_counts(post_terms(dated, stop_terms, keep=("platform", "d")), by=("platform", "d"))
+    found = post_terms(dated, stop_terms, keep=("platform", "d"))
+    daily = term_counts(found if only is None else found.where(only), by=("platform", "d"))
     w = Window.partitionBy("platform", "term").orderBy("d").rangeBetween(-lookback_days, -1)
     with_prev = daily.withColumn("prev", F.coalesce(F.sum("n").over(w), F.lit(0)))
     joined = with_prev.join(first, on="platform")
@@ -65,6 +67,11 @@ def burst_detection(timed: DataFrame, stop_terms: DataFrame | None, k: float = 3
                          F.col("n").cast("bigint"), "base")
 
 
+def hashtag_bursts(timed: DataFrame, stop_terms: DataFrame | None, k: float = 3.0, m: int = 20) -> DataFrame:
+    """``burst_detection`` of hashtags only, to tell campaigns from ordinary vocabulary."""
+    return burst_detection(timed, stop_terms, k, m, only=F.col("term").startswith("#")).withColumnRenamed("term", "hashtag")
+
+
 def keyword_expansion(timed: DataFrame, stop_terms: DataFrame | None, seed: str, rounds: int = 5,
                       checkpoint: bool = True) -> DataFrame:
     """Grow ``{seed}`` by repeatedly adding the strongest co-occurring term.
@@ -141,3 +148,4 @@ WHERE days > 0 AND n >= 20 AND n >= 3 * (CAST(prev AS DOUBLE) / days + 1)"""
 
 
 BURST_DETECTION_SQL = _burst_sql()
+HASHTAG_BURSTS_SQL = f"SELECT platform, term AS hashtag, day, n, base FROM ({BURST_DETECTION_SQL}) b WHERE term LIKE '#%'"

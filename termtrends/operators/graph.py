@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termtrends.functions.text import DELETED_MARKER
-from termtrends.session import shared_dir
+from termtrends.operators.components import connected_components
+from termtrends.session import shared_dir, written
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def thread_depth(current_comments: DataFrame, max_iterations: int = 64) -> DataFrame:
+def thread_depth(current_comments: DataFrame) -> DataFrame:
     """Root and depth of every comment by pointer jumping (path doubling).
 
     Each comment points at its parent when the parent is in the input.
@@ -41,9 +42,7 @@ def thread_depth(current_comments: DataFrame, max_iterations: int = 64) -> DataF
         F.col("pid").isNull().alias("done"))
     state = _checkpoint(state)
     open_count = state.where(~F.col("done")).count()
-    for _ in range(max_iterations):
-        if open_count == 0:
-            break
+    while open_count:
         active = state.where(~F.col("done"))
         target = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("ptr2"),
                               F.col("dist").alias("dist2"), F.col("done").alias("done2"))
@@ -105,34 +104,16 @@ def reply_reciprocity(current_comments: DataFrame) -> DataFrame:
         (F.count("back") / F.count(F.lit(1))).alias("share"))
 
 
-def reply_components(current_comments: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """Connected components of authors linked by replies (undirected).
+def reply_components(current_comments: DataFrame) -> DataFrame:
+    """Communities of authors linked by replies, in either direction.
 
-    Min-label propagation with shortcutting: each round a vertex takes the
-    smallest label among itself and its neighbours, then the label of its
-    label.  The component name is the smallest author in it.
+    The component name is the smallest author in it; an author without
+    replies is a component of its own.
     """
-    edges = reply_edges(current_comments).select("src", "dst")
-    und = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = _checkpoint(und)
-    labels = _checkpoint(comment_authors(current_comments).select(F.col("author").alias("v"),
-                                                                  F.col("author").alias("label")))
-    for _ in range(max_iterations):
-        offers = und.join(labels.withColumnRenamed("v", "src"), on="src") \
-            .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("offer"))
-        moved = labels.join(offers, on="v", how="left").select(
-            "v", "label", F.least(F.col("label"), F.coalesce("offer", "label")).alias("l1"))
-        hop = moved.select(F.col("v").alias("l1"), F.col("l1").alias("l2"))
-        jumped = moved.join(hop, on="l1", how="left").select(
-            "v", F.col("label").alias("old"), F.least(F.col("l1"), F.coalesce("l2", "l1")).alias("label"))
-        jumped = _checkpoint(jumped)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("v", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, on="label").select(F.col("v").alias("author"), F.col("label").alias("component"),
-                                                 F.col("size").cast("bigint"))
+    alone = comment_authors(current_comments).select(F.col("author").alias("src"), F.col("author").alias("dst"))
+    labels = connected_components(written(reply_edges(current_comments).select("src", "dst").union(alone), "reply-links"))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("author"), "component", "size")
 
 
 def reply_pagerank(current_comments: DataFrame, damping: float = 0.85, tol: float = 1e-10,

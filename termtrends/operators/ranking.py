@@ -7,7 +7,8 @@ every task holds one contiguous slice of the global order.  Each row gets
 its number inside the slice, and each slice adds the number of rows of the
 same group in earlier slices; that offset table has one row per slice and
 group, small enough for adaptive execution to broadcast it at run time.
-Both branches read the same range exchange, which Spark reuses.
+The slices are written once and read by both branches, so both see the same
+numbers whatever Spark plans for them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termtrends.session import written
 
 
 def distributed_row_number(df: DataFrame, by: tuple[str, ...], order: list[Column], name: str = "rank",
@@ -33,6 +35,7 @@ def distributed_row_number(df: DataFrame, by: tuple[str, ...], order: list[Colum
     keys = [F.col(c) for c in by] + list(order)
     parted = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys) \
         .withColumn("_slice", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
+    parted = written(parted, "ranked-slices")
     counts = parted.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_c"), F.min("_id").alias("_first"))
     before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_slice", *by, "_first",

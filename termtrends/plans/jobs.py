@@ -151,6 +151,11 @@ def popular_terms_job(spark, tables_dir):
     return analyses.popular_terms(posts(spark, tables_dir), stop_terms(spark, tables_dir))
 
 
+def popular_post_count_job(spark, tables_dir):
+    """How many comments the popular terms are taken from."""
+    return analyses.popular_post_count(posts(spark, tables_dir))
+
+
 # Comparisons -----------------------------------------------------------
 
 def keyword_terms_job(spark, tables_dir):
@@ -188,15 +193,18 @@ def length_stats_job(spark, tables_dir):
 
 # Captures --------------------------------------------------------------
 
-def latest_tweets_job(spark, tables_dir):
-    """Merge every tweet capture into a fresh current-state table."""
-    return captures.upsert_table(spark, None, tweet_dump(spark, tables_dir), "tweet_id",
-                                 fresh_dir(spark, "latest_tweets"))
+def latest_tweets_job(spark, tables_dir, current_path=None, new_path=None):
+    """Merge every tweet capture into the current-state table at ``current_path``, or into a fresh one.
+
+    The merged table is written to ``new_path``, by default a new folder.
+    """
+    return captures.upsert_table(spark, current_path, tweet_dump(spark, tables_dir), "tweet_id",
+                                 new_path or fresh_dir(spark, "latest_tweets"))
 
 
-def latest_comments_job(spark, tables_dir):
-    return captures.upsert_table(spark, None, comment_dump(spark, tables_dir), "comment_id",
-                                 fresh_dir(spark, "latest_comments"))
+def latest_comments_job(spark, tables_dir, current_path=None, new_path=None):
+    return captures.upsert_table(spark, current_path, comment_dump(spark, tables_dir), "comment_id",
+                                 new_path or fresh_dir(spark, "latest_comments"))
 
 
 def timed_posts_job(spark, tables_dir):
@@ -254,19 +262,19 @@ def quarantine_report_job(spark, tables_dir):
 
 # Activity --------------------------------------------------------------
 
-def _current_comments(spark, tables_dir):
-    return captures.latest_comments(comment_dump(spark, tables_dir))
+def _current_comments(spark, tables_dir, *columns):
+    return captures.latest_comments(comment_dump(spark, tables_dir), *columns)
 
 
 def author_activity_job(spark, tables_dir):
     from termtrends.operators import activity
-    return activity.author_activity(_current_comments(spark, tables_dir))
+    return activity.author_activity(_current_comments(spark, tables_dir, "author", "ups", "forum", "created_utc"))
 
 
 def thread_reply_lag_job(spark, tables_dir):
     """How long replies take to arrive, per forum: exact median and mean delay."""
     from termtrends.operators import activity
-    return activity.thread_reply_lag(_current_comments(spark, tables_dir))
+    return activity.thread_reply_lag(_current_comments(spark, tables_dir, "parent_id", "forum", "created_utc"))
 
 
 def forum_activity_job(spark, tables_dir):
@@ -324,6 +332,11 @@ def burst_detection_job(spark, tables_dir):
     return forums.burst_detection(timed(spark, tables_dir), stop_terms(spark, tables_dir))
 
 
+def hashtag_bursts_job(spark, tables_dir):
+    from termtrends.operators import forums
+    return forums.hashtag_bursts(timed(spark, tables_dir), stop_terms(spark, tables_dir))
+
+
 def keyword_expansion_job(spark, tables_dir):
     from termtrends.operators import forums
     return forums.keyword_expansion(timed(spark, tables_dir), stop_terms(spark, tables_dir), DEFAULT_KEYWORD)
@@ -351,36 +364,36 @@ def approx_length_quantiles_job(spark, tables_dir):
 
 def approx_popular_share_job(spark, tables_dir):
     from termtrends.operators import approx
-    return approx.approx_popular_share(_current_comments(spark, tables_dir))
+    return approx.approx_popular_share(_current_comments(spark, tables_dir, "forum", "ups"))
 
 
 # Reply graph -----------------------------------------------------------
 
 def thread_depth_job(spark, tables_dir):
     from termtrends.operators import graph
-    return graph.thread_depth(_current_comments(spark, tables_dir))
+    return graph.thread_depth(_current_comments(spark, tables_dir, "parent_id"))
 
 
 def thread_sizes_job(spark, tables_dir):
     from termtrends.operators import graph
-    current = _current_comments(spark, tables_dir)
+    current = _current_comments(spark, tables_dir, "parent_id", "forum", "author")
     return graph.thread_sizes(current, graph.thread_depth(current))
 
 
 def reply_components_job(spark, tables_dir):
     from termtrends.operators import graph
-    return graph.reply_components(_current_comments(spark, tables_dir))
+    return graph.reply_components(_current_comments(spark, tables_dir, "parent_id", "author"))
 
 
 def reply_reciprocity_job(spark, tables_dir):
     """Per replying author: reply partners and the share of them who replied back."""
     from termtrends.operators import graph
-    return graph.reply_reciprocity(_current_comments(spark, tables_dir))
+    return graph.reply_reciprocity(_current_comments(spark, tables_dir, "parent_id", "author"))
 
 
 def reply_pagerank_job(spark, tables_dir):
     from termtrends.operators import graph
-    return graph.reply_pagerank(_current_comments(spark, tables_dir))
+    return graph.reply_pagerank(_current_comments(spark, tables_dir, "parent_id", "author"))
 
 
 # Learned models --------------------------------------------------------
@@ -408,72 +421,74 @@ def term_neighbors_job(spark, tables_dir):
 
 # Streams ---------------------------------------------------------------
 
-def _stream_dirs(spark, name):
-    base = fresh_dir(spark, name)
+def _stream_dirs(spark, name, run_dir):
+    """Output and checkpoint of a stream: in ``run_dir``, where a later run resumes, or in a new folder."""
+    base = run_dir or fresh_dir(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def stream_ingest_tweets_job(spark, tables_dir):
+def stream_ingest_tweets_job(spark, tables_dir, run_dir=None):
     """Ingest tweet lines as a stream until caught up; return the posts table."""
     from termtrends.streaming import ingest, runner
-    out, ckpt = _stream_dirs(spark, "stream_ingest_tweets")
+    out, ckpt = _stream_dirs(spark, "stream_ingest_tweets", run_dir)
     runner.run_to_end(ingest.start_ingest(runner.line_stream(spark, runner.table_glob(tables_dir, "tweet_lines")),
                                           "tweets", out, ckpt))
     return ingest.read_ingested(spark, out, "tweets")[0]
 
 
-def stream_ingest_comments_job(spark, tables_dir):
+def stream_ingest_comments_job(spark, tables_dir, run_dir=None):
     from termtrends.streaming import ingest, runner
-    out, ckpt = _stream_dirs(spark, "stream_ingest_comments")
+    out, ckpt = _stream_dirs(spark, "stream_ingest_comments", run_dir)
     runner.run_to_end(ingest.start_ingest(runner.line_stream(spark, runner.table_glob(tables_dir, "comment_lines")),
                                           "comments", out, ckpt))
     return ingest.read_ingested(spark, out, "comments")[0]
 
 
-def stream_hourly_term_counts_job(spark, tables_dir):
+def stream_hourly_term_counts_job(spark, tables_dir, run_dir=None):
     from termtrends.streaming import aggregates, runner
-    out, ckpt = _stream_dirs(spark, "stream_hourly_term_counts")
+    out, ckpt = _stream_dirs(spark, "stream_hourly_term_counts", run_dir)
     stream = runner.line_stream(spark, runner.table_glob(tables_dir, "tweet_lines"))
     runner.run_to_end(aggregates.start_hourly_term_counts(stream, stop_terms(spark, tables_dir), out, ckpt))
     return aggregates.read_hourly_term_counts(spark, out)
 
 
-def stream_keyword_alerts_job(spark, tables_dir):
+def stream_keyword_alerts_job(spark, tables_dir, run_dir=None):
     from termtrends.streaming import aggregates, runner
-    out, ckpt = _stream_dirs(spark, "stream_keyword_alerts")
+    out, ckpt = _stream_dirs(spark, "stream_keyword_alerts", run_dir)
     stream = runner.line_stream(spark, runner.table_glob(tables_dir, "tweet_lines"))
     runner.run_to_end(aggregates.start_keyword_alerts(stream, DEFAULT_KEYWORD, out, ckpt))
     return aggregates.read_keyword_alerts(spark, out)
 
 
-def stream_top_terms_job(spark, tables_dir):
+def stream_top_terms_job(spark, tables_dir, run_dir=None):
     from termtrends.streaming import aggregates, runner
-    out, ckpt = _stream_dirs(spark, "stream_top_terms")
+    out, ckpt = _stream_dirs(spark, "stream_top_terms", run_dir)
     stream = runner.line_stream(spark, runner.table_glob(tables_dir, "comment_lines"))
     runner.run_to_end(aggregates.start_top_terms(stream, stop_terms(spark, tables_dir), out, ckpt))
     return aggregates.read_top_terms(spark, out)
 
 
-def stream_dedup_tweets_job(spark, tables_dir):
+def stream_dedup_tweets_job(spark, tables_dir, run_dir=None):
     from termtrends.streaming import aggregates, runner
-    out, ckpt = _stream_dirs(spark, "stream_dedup_tweets")
+    out, ckpt = _stream_dirs(spark, "stream_dedup_tweets", run_dir)
     stream = runner.line_stream(spark, runner.table_glob(tables_dir, "tweet_lines"))
     runner.run_to_end(aggregates.start_dedup_tweets(stream, out, ckpt))
     return aggregates.read_dedup_tweets(spark, out)
 
 
-def stream_forum_counts_job(spark, tables_dir):
+def stream_forum_counts_job(spark, tables_dir, run_dir=None):
     from termtrends.streaming import aggregates, runner
-    out, ckpt = _stream_dirs(spark, "stream_forum_counts")
+    out, ckpt = _stream_dirs(spark, "stream_forum_counts", run_dir)
     stream = runner.line_stream(spark, runner.table_glob(tables_dir, "comment_lines"))
     runner.run_to_end(aggregates.start_forum_counts(stream, out, ckpt))
     return aggregates.read_forum_counts(spark, out)
 
 
-def analysis_report_job(spark, tables_dir):
+def analysis_report_job(spark, tables_dir, out_dir=None):
+    """The whole analysis, written to ``out_dir`` (replacing an earlier report) or to a new folder."""
     from termtrends.plans import report
     return report.analysis_report(spark, tweet_dump(spark, tables_dir), comment_dump(spark, tables_dir),
-                                  stop_terms(spark, tables_dir), fresh_dir(spark, "analysis_report"),
+                                  stop_terms(spark, tables_dir), out_dir or fresh_dir(spark, "analysis_report"),
                                   DEFAULT_KEYWORD, DEFAULT_PROBE)
 
 

@@ -18,7 +18,8 @@ def analysis_report(spark: SparkSession, tweet_dump: DataFrame, comment_dump: Da
     """Build the posts table, run every analysis on it, write each result.
 
     Results go to ``out_dir/<analysis>`` and replace what a previous run
-    wrote there.  Returns one row per analysis with the rows written.  The
+    wrote there; ``popular_post_count`` holds the number of posts behind the
+    popular terms.  Returns one row per analysis with the rows written.  The
     posts table is written once (partitioned by platform) and every analysis
     reads it, so the dumps are scanned a single time.  Up to ``parallel``
     analyses run at once.
@@ -49,6 +50,8 @@ def analysis_report(spark: SparkSession, tweet_dump: DataFrame, comment_dump: Da
     # narrow stages leave idle.
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         written = list(pool.map(write, results))
+    spark.createDataFrame([(popular_count.get["posts"],)], "posts bigint").write.mode("overwrite").parquet(
+        os.path.join(out_dir, "popular_post_count"))
     return spark.createDataFrame(written, "analysis string, rows bigint")
 
 

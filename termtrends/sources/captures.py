@@ -53,8 +53,14 @@ def latest_tweets(tweet_dump: DataFrame) -> DataFrame:
     return latest_by_key(tweet_dump.select(*TWEET_DUMP_COLUMNS), "tweet_id")
 
 
-def latest_comments(comment_dump: DataFrame) -> DataFrame:
-    return latest_by_key(comment_dump.select(*COMMENT_DUMP_COLUMNS), "comment_id")
+def latest_comments(comment_dump: DataFrame, *columns: str) -> DataFrame:
+    """Current comments with all columns, or only with id, arrival and ``columns``.
+
+    Naming the columns that a job needs keeps the others, above all the text,
+    out of the scan and the shuffle.
+    """
+    wanted = [c for c in COMMENT_DUMP_COLUMNS if not columns or c in (*columns, "comment_id", "ingested_at")]
+    return latest_by_key(comment_dump.select(*wanted), "comment_id")
 
 
 def timed_tweets(current_tweets: DataFrame) -> DataFrame:
