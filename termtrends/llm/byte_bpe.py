@@ -28,7 +28,7 @@ from termtrends.session import ship_by_value
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # A worker forgets its words beyond this many, which bounds its memory.
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 400_000
 # Words longer than this contract all places of their lowest pair in one step.
 LONG_WORD = 256
 
@@ -118,8 +118,8 @@ class WordEncoder:
             else:
                 (short if len(data) <= LONG_WORD else long).append((word, data))
         for some, query in ((short, ENCODE), (long, ENCODE_LONG)):
-            for start in range(0, len(some), 100_000):
-                self._encode(some[start:start + 100_000], query)
+            for start in range(0, len(some), 25_000):
+                self._encode(some[start:start + 25_000], query)
 
     def _encode(self, some: list[tuple[str, bytes]], query: str) -> None:
         lengths = np.array([len(data) for _, data in some])
