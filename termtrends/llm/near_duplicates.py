@@ -8,15 +8,15 @@ their weighted Jaccard similarity, and a document throws only as many darts as
 the signature needs, however many elements it has.
 
 Documents that share a band of coordinates are compared exactly.  Equal texts
-are one node from the start.  The members of a large bucket are compared with
-two leaders and then dealt into smaller buckets by a further band, so no step
-pairs up a whole group.
+are one node from the start.  The members of a large bucket are first compared
+with two leaders, which joins most groups of copies.  Members that are still
+outside the bucket's largest class are then compared with all others, in
+blocks that each return only the links that join classes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +31,12 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 6
 COORDINATES = BANDS * ROWS
+# Texts have to agree on this many coordinates to be compared: five standard deviations below ``SIMILARITY``.
+ENOUGH = COORDINATES * (SIMILARITY - 5 * (SIMILARITY * (1 - SIMILARITY) / COORDINATES) ** 0.5)
 # Buckets of up to this many different texts compare every pair.
 SMALL_BUCKET = 24
-# Texts that agree on this many bands in a row are so alike that their leaders link them.
-MOST_BANDS = 5
+# Members of a larger bucket are compared in blocks of about this many texts a side.
+BLOCK = 500
 
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _SEED = np.uint64(0x9E3779B97F4A7C15)
@@ -138,18 +140,13 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose texts are at least ``SIMILARITY`` alike.
-
-    Only pairs that agree on enough coordinates have their texts compared; the
-    bound lies five standard deviations below ``SIMILARITY``.
-    """
-    enough = COORDINATES * (SIMILARITY - 5 * (SIMILARITY * (1 - SIMILARITY) / COORDINATES) ** 0.5)
+    """The pairs (a, b) of nodes whose texts are at least ``SIMILARITY`` alike."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, value = None, None
         for batch in batches:
             sketches = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, COORDINATES) for c in ("sketch_a", "sketch_b")]
-            keep = (sketches[0] == sketches[1]).sum(axis=1) >= enough
+            keep = (sketches[0] == sketches[1]).sum(axis=1) >= ENOUGH
             for i in np.flatnonzero(keep):
                 if batch["a"][i].as_py() != known:
                     known, value = batch["a"][i].as_py(), shingles(batch["text_a"][i].as_py())
@@ -161,28 +158,84 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .select("a", "b", "text_a", "text_b", "sketch_a", "sketch_b").mapInArrow(run, "a binary, b binary"))
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes to compare, from their ``signatures``.
+def band_members(signed: DataFrame) -> DataFrame:
+    """``bucket`` and ``node`` for every band that texts share, with the bucket's size ``n`` and the places of its leaders."""
+    members = signed.select("node", F.explode("bands").alias("bucket"))
+    place = F.xxhash64("node")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(place).alias("first"), F.max(place).alias("last")).where("n > 1")
+    return members.join(sizes, "bucket")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes to compare first, from ``band_members``.
 
     Small buckets pair all their members.  In a larger one every member is
-    paired with two leaders, the same nodes in all buckets that hold them, and
-    meets the others again in buckets that share the next band too.
+    paired with two leaders, the same nodes in all buckets that hold them.
+    """
+    small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
+    pairs = small.alias("x").join(small.alias("y"), "bucket").where("x.node < y.node").select("x.node", "y.node")
+    leaders = large.where(F.xxhash64("node").isin(F.col("first"), F.col("last"))).select("bucket", F.col("node").alias("leader"))
+    return pairs.union(leaders.join(large, "bucket").where("leader != node").select("leader", "node")).toDF("a", "b").distinct()
+
+
+def links_of_block(rows: pa.Table) -> pa.Table:
+    """Links (a, b) that join classes, between the ``seeking`` rows of a block and its others.
+
+    The most similar pairs come first, and pairs whose classes are joined by
+    then are skipped.  A pair that meets in several buckets is compared in the
+    first of them.
+    """
+    rows = rows.combine_chunks()
+    nodes, texts, bucket = rows["node"].to_pylist(), rows["text"], rows["bucket"][0].as_py()
+    sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(nodes), -1)
+    bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+    names: dict[bytes, int] = {}
+    classes = np.array([names.setdefault(name, len(names)) for name in rows["class"].to_pylist()])
+    seeking, outside = (rows[c].to_numpy() for c in ("seeking", "outside"))
+    others, order = np.flatnonzero(~seeking), np.argsort(np.argsort(np.array(nodes, object)))
+    found = []
+    for i in np.flatnonzero(seeking):
+        # Two members outside the largest class both seek; the smaller node compares them.
+        with_ = others[(classes[others] != classes[i]) & (~outside[others] | (order[others] > order[i]))]
+        agreed = (sketches[with_] == sketches[i]).sum(axis=1)
+        with_, agreed = with_[agreed >= ENOUGH], agreed[agreed >= ENOUGH]
+        shared = bands[with_] == bands[i]
+        here = bands[i][shared.argmax(axis=1)] == bucket
+        found.append(np.stack([agreed[here], np.full(here.sum(), i), with_[here]]))
+    pairs = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
+    known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    links = []
+    for _, i, j in pairs[:, np.argsort(-pairs[0], kind="stable")].T:
+        if classes[i] != classes[j]:
+            for k in (i, j):
+                if k not in known:
+                    known[k] = shingles(texts[int(k)].as_py())
+            if similarity(known[i], known[j]) >= SIMILARITY:
+                links.append((nodes[i], nodes[j]))
+                classes[classes == classes[j]] = classes[i]
+    return pa.table([pa.array([link[side] for link in links], pa.binary()) for side in (0, 1)], ["a", "b"])
+
+
+def remaining_links(members: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between members of large buckets that ``classes`` (node, component) has not joined.
+
+    In a bucket of several classes, everything outside the largest one is
+    compared with all members.  Both sides are dealt into blocks, and every
+    pair of blocks is a group of its own.
     """
-    members = signed.select("node", F.posexplode("bands").alias("band", "value")).select(
-        "node", "band", F.xxhash64("band", "value").alias("bucket"))
-    place, pairs = F.xxhash64("node"), []
-    for agreed in range(1, MOST_BANDS + 1):
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(place).alias("first"), F.max(place).alias("last")).where("n > 1")
-        members = written(members.join(sizes, "bucket"), "duplicate-members")
-        small, large = members.where(F.col("n") <= SMALL_BUCKET), members.where(F.col("n") > SMALL_BUCKET)
-        pairs.append(small.alias("x").join(small.alias("y"), "bucket").where("x.node < y.node").select("x.node", "y.node"))
-        leaders = large.where(place.isin(F.col("first"), F.col("last"))).select("bucket", F.col("node").alias("leader"))
-        pairs.append(leaders.join(large, "bucket").where("leader != node").select("leader", "node"))
-        if large.isEmpty():
-            break
-        further = F.get("bands", (F.col("band") + agreed) % BANDS)
-        members = large.join(signed.select("node", "bands"), "node").select("node", "band", F.xxhash64("bucket", further).alias("bucket"))
-    return reduce(DataFrame.union, pairs).toDF("a", "b").distinct()
+    large = members.where(F.col("n") > SMALL_BUCKET).join(classes, "node", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("class"))
+    split = (large.groupBy("bucket", "class").agg(F.count("*").alias("size"))
+             .groupBy("bucket").agg(F.sum("size").alias("n"), F.max(F.struct("size", "class")).alias("largest")).where("n > largest.size"))
+    rows = large.join(split, "bucket").withColumn("outside", F.col("class") != F.col("largest.class"))
+    blocks, seeking_blocks = F.ceil(F.col("n") / BLOCK), F.ceil((F.col("n") - F.col("largest.size")) / BLOCK)
+    block = lambda of: F.pmod(F.xxhash64("node"), of)
+    each = lambda of: F.explode(F.sequence(F.lit(0).cast("long"), of - 1))
+    seeking = rows.where("outside").select("bucket", "node", "class", "outside", F.lit(True).alias("seeking"),
+                                           block(seeking_blocks).alias("i"), each(blocks).alias("j"))
+    others = rows.select("bucket", "node", "class", "outside", F.lit(False).alias("seeking"),
+                         each(seeking_blocks).alias("i"), block(blocks).alias("j"))
+    return seeking.union(others).join(texts, "node").groupBy("bucket", "i", "j").applyInArrow(links_of_block, "a binary, b binary")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -200,13 +253,18 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     # One row for each distinct text; without an id, rows of one text are alike.
     signed = written(signatures(named.join(firsts, (named["node"] == firsts["node"]) & named["doc_id"].eqNullSafe(firsts["doc_id"]), "left_semi"))
                      .dropDuplicates(["node"]), "duplicate-signatures")
-    pairs = written(candidate_pairs(signed), "duplicate-pairs")
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("node").join(firsts, "node").join(signed.select("node", "sketch"), "node") \
+    members = written(band_members(signed), "duplicate-members")
+    pairs = written(candidate_pairs(members), "duplicate-pairs")
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("node").join(firsts, "node").join(signed, "node") \
         .withColumnsRenamed({"node": "wanted", "doc_id": "wanted_id"})
     texts = written(named.join(wanted, (F.col("node") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("wanted_id")))
-                    .select("node", "text", "sketch").dropDuplicates(["node"]), "duplicate-texts")
+                    .select("node", "text", "sketch", "bands").dropDuplicates(["node"]), "duplicate-texts")
     links = written(similar_pairs(pairs, texts), "duplicate-links")
-    classes = written(connected_components(links), "duplicate-classes").withColumnRenamed("component", "joined")
+    classes = written(connected_components(links), "duplicate-classes")
+    more = written(remaining_links(members, classes, texts), "duplicate-links")
+    if not more.isEmpty():
+        classes = written(connected_components(classes.union(more)), "duplicate-classes")
+    classes = classes.withColumnRenamed("component", "joined")
 
     joined = ids.join(classes, "node", "left").withColumn("class", F.coalesce("joined", "node"))
     best = firsts.join(classes, "node", "left").groupBy(F.coalesce("joined", "node").alias("class")).agg(F.min(

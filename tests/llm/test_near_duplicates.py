@@ -32,6 +32,21 @@ def test_large_groups_of_copies_are_one_class(spark, words):
     assert sum(row["keep"] for row in found) == 21
 
 
+def test_pairs_among_many_pages_of_one_template_are_found(spark, words):
+    # Made-up pages: any two are 78 % alike, and the two of a pair share two more words, which makes them 82 % alike.
+    base, rows = words(1, 400).split(), []
+    for i in range(400):
+        page = list(base)
+        for k in range(10):
+            page[20 + 40 * k] = f"pair{i // 2}x{k}" if k < 2 else f"page{i}x{k}"
+        rows.append((i, " ".join(page)))
+    sets = [shingles(text) for _, text in rows[:3]]
+    alike = [len(sets[0] & other) / len(sets[0] | other) for other in sets[1:]]
+    assert alike[0] > 0.8 > alike[1]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["class_id"] for row in found} == {i: i - i % 2 for i in range(400)}
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert near_duplicate_classes(odd_docs).count() == 9
     kept = one_of_each(odd_docs)
