@@ -19,8 +19,8 @@ SKETCH_BITS = 12
 NEAR = 0.08
 
 
-def line_occurrences(docs: DataFrame, min_chars: int = 15) -> DataFrame:
-    """One row per line of at least ``min_chars`` characters: hashes of the line, its site, document and position.
+def line_occurrences(docs: DataFrame) -> DataFrame:
+    """One row per line that is not blank: hashes of the line, its site, document and position.
 
     Two hashes of different kinds name a line.  Its document is named by a
     hash of id and text, so rows may share an id or have none.
@@ -28,7 +28,7 @@ def line_occurrences(docs: DataFrame, min_chars: int = 15) -> DataFrame:
     lines = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", F.coalesce("source", F.lit("")).alias("site"),
                         F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     line = F.btrim("line", F.lit(SPACE_CHARS))
-    return lines.where(F.length(line) >= min_chars).select(
+    return lines.where(line != "").select(
         F.xxhash64(line).alias("h"), F.crc32(line.cast("binary")).alias("c"), "site", "doc_id", "doc", "pos")
 
 

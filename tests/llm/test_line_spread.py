@@ -16,6 +16,13 @@ def test_near_the_threshold_counts_are_exact(spark):
     assert drop_wide_lines(docs).count() == sum(n if n < 10 else 1 for n in range(5, 16))
 
 
+def test_short_lines_count_like_any_other(spark):
+    rows = [(i, f"Own text of page number {i}.\n\nMenu\n|", f"site{i}") for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = {row["doc_id"]: row["text"] for row in drop_wide_lines(docs).collect()}
+    assert texts == {0: rows[0][1]} | {i: f"Own text of page number {i}.\n" for i in range(1, 10)}
+
+
 def test_odd_rows(odd_docs, no_docs):
     cleaned = without_wide_lines(odd_docs)
     assert cleaned.count() == 9
