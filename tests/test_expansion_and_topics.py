@@ -54,6 +54,21 @@ def test_topics_separate_two_vocabularies(spark):
     assert all(len(f) == 1 for f in families) and families[0] != families[1]
 
 
+def test_topics_rank_terms_outside_the_fitted_vocabulary(spark):
+    # Invented posts: two subjects of four terms each, of which the model is fitted on the two most frequent.
+    subjects = [["apple", "pear", "plum", "fig"], ["rocket", "orbit", "moon", "probe"]]
+    rows = []
+    for i in range(200):
+        first, *others = subjects[i % 2]
+        rows.append(("Twitter", i, " ".join([first] * 6 + others), None))
+    rows.append(("Twitter", 200, "apple seldom", None))
+    topics = learn.topic_clusters(spark.createDataFrame(rows, TIMED_SCHEMA), None, k=2, top=4, vocab_size=2, max_iter=30).collect()
+    found = {}
+    for r in sorted(topics, key=lambda r: r["rank"]):
+        found.setdefault(r["topic"], []).append(r["term"])
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, subjects))
+
+
 def test_neighbors_report_true_cosine(spark):
     folder = tables("sf0.01")
     timed = jobs.timed(spark, folder)
