@@ -9,13 +9,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def tables(sf: str) -> str:
-    return os.path.join(DATA_DIR, sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (SparkSession.builder.master("local[4]")

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from folders import tables
 from termtrends.operators import forums, learn
 from termtrends.plans import jobs
 

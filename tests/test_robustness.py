@@ -1,7 +1,7 @@
 import pytest
 from oracle import compare
 
-from conftest import tables
+from folders import tables
 from pyspark.sql import functions as F
 from termtrends.functions.text import whole_number
 from termtrends.functions.time import comment_event_time, tweet_event_time
