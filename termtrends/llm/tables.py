@@ -8,6 +8,7 @@ from collections.abc import Callable
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +58,11 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def matrix(column: pa.ListArray) -> np.ndarray:
+    """A column of equally long lists as one row each."""
+    return column.flatten().to_numpy().reshape(len(column), -1) if len(column.flatten()) else np.zeros((len(column), 0), int)
+
+
 def kept_in_worker(name: str, make: Callable[[], Any]) -> Any:
     """An object made once in each Python worker process and reused by its later tasks."""
     kept = sys.modules.setdefault("termtrends_kept", types.ModuleType("termtrends_kept")).__dict__
