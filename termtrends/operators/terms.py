@@ -32,6 +32,15 @@ def post_terms(posts: DataFrame, stop_terms: DataFrame | None, keep: tuple[str,
     return tokens.join(stop, on="term", how="left_anti").select(*keep, "term")
 
 
+def terms_once(posts: DataFrame, stop_terms: DataFrame | None, keep: tuple[str, ...] = ("platform",)) -> DataFrame:
+    """Each term of a post once, with the ``keep`` columns; repeats are dropped inside the post, without a shuffle."""
+    terms = posts.select(*keep, F.explode(F.array_distinct(F.filter(token_array("text"), is_term))).alias("term"))
+    if stop_terms is None:
+        return terms
+    stop = bounded_broadcast(stop_terms.select("term").distinct(), MAX_BROADCAST_STOP_TERMS)
+    return terms.join(stop, on="term", how="left_anti").select(*keep, "term")
+
+
 def tweet_terms_view(tweets: DataFrame, stop_terms: DataFrame | None, keyword: str | None = None,
                      view_name: str = "tweet_terms") -> DataFrame:
     """Tweet term occurrences as one column ``text``, registered for SQL.

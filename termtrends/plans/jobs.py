@@ -147,7 +147,12 @@ def epoch_trends_job(spark, tables_dir):
     return analyses.epoch_trends(posts(spark, tables_dir), stop_terms(spark, tables_dir))
 
 
-def popular_terms_job(spark, tables_dir):
+def popular_terms_job(spark, tables_dir, count_dir=None):
+    """The most frequent terms of popular comments.
+
+    The number of comments behind them is written to ``count_dir``, by default a new folder.
+    """
+    popular_post_count_job(spark, tables_dir).write.parquet(count_dir or fresh_dir(spark, "popular_post_count"))
     return analyses.popular_terms(posts(spark, tables_dir), stop_terms(spark, tables_dir))
 
 
@@ -492,6 +497,84 @@ def analysis_report_job(spark, tables_dir, out_dir=None):
                                   DEFAULT_KEYWORD, DEFAULT_PROBE)
 
 
+# Stored tables ---------------------------------------------------------
+
+def daily_term_counts_job(spark, tables_dir, store_dir=None):
+    """Brings the stored daily term counts up to date with both dumps and returns the table.
+
+    The counts stay in ``store_dir``, where a later run goes on, by default a new folder.
+    """
+    from termtrends.operators import upkeep
+    store = store_dir or fresh_dir(spark, "daily_term_counts")
+    upkeep.update_daily_counts(spark, store, upkeep.tweet_captures(tweet_dump(spark, tables_dir)))
+    upkeep.update_daily_counts(spark, store, upkeep.comment_captures(comment_dump(spark, tables_dir)))
+    return upkeep.read_daily_counts(spark, store, stop_terms(spark, tables_dir))
+
+
+def remove_deleted_tweets_job(spark, tables_dir, table_path=None):
+    """The stored tweet table written anew without tweets that the raw feed has a delete notice for.
+
+    ``table_path`` holds the current tweets; without it they are taken from the dump first.
+    """
+    from termtrends.operators import upkeep
+    if table_path is None:
+        table_path = fresh_dir(spark, "latest_tweets")
+        latest_tweets_job(spark, tables_dir, new_path=table_path)
+    return upkeep.rewrite_without_deleted(spark, table_path, _lines(spark, tables_dir, "tweet_lines"))
+
+
+def stream_remove_deleted_tweets_job(spark, tables_dir, run_dir=None):
+    """Tweets of the raw stream that no notice in it names, written as a new table."""
+    from termtrends.streaming import removals, runner
+    out, ckpt = _stream_dirs(spark, "stream_remove_deleted_tweets", run_dir)
+    runner.run_to_end(removals.start_removals(runner.line_stream(spark, runner.table_glob(tables_dir, "tweet_lines")), out, ckpt))
+    return removals.write_kept_tweets(spark, out, fresh_dir(spark, "kept_tweets"))
+
+
+# Phrases, links and platforms -----------------------------------------
+
+def phrase_scores_job(spark, tables_dir):
+    """Two-word phrases that occur more often than their words suggest."""
+    from termtrends.operators import phrases
+    return phrases.phrase_scores(timed(spark, tables_dir), stop_terms(spark, tables_dir))
+
+
+def forum_overlap_job(spark, tables_dir):
+    """For each forum the ten whose commenters overlap most with its own."""
+    from termtrends.operators import overlap
+    return overlap.forum_overlap(_current_comments(spark, tables_dir, "forum", "author"))
+
+
+def link_spread_job(spark, tables_dir):
+    """Links posted on both platforms, where each came first and how long it took to reach the other."""
+    from termtrends.operators import platforms
+    return platforms.link_spread(timed(spark, tables_dir))
+
+
+def platform_lead_lag_job(spark, tables_dir):
+    """How many days tweets lead comments, or follow them, in taking up each term."""
+    from termtrends.operators import platforms
+    return platforms.platform_lead_lag(timed(spark, tables_dir), stop_terms(spark, tables_dir))
+
+
+def vocabulary_distance_job(spark, tables_dir):
+    """How far apart the vocabularies of the platforms are, month by month."""
+    from termtrends.operators import platforms
+    return platforms.vocabulary_distance(timed(spark, tables_dir), stop_terms(spark, tables_dir))
+
+
+def parent_votes_at_reply_job(spark, tables_dir):
+    """The votes that a parent comment had when each reply was written."""
+    from termtrends.operators import replies
+    return replies.parent_votes_at_reply(_current_comments(spark, tables_dir, "parent_id", "created_utc"), comment_dump(spark, tables_dir))
+
+
+def comment_volume_subtotals_job(spark, tables_dir):
+    """Comments and authors by forum, year and month with all subtotals."""
+    from termtrends.operators import volumes
+    return volumes.comment_volume_subtotals(_current_comments(spark, tables_dir, "forum", "author", "created_utc"))
+
+
 # Further term analyses ------------------------------------------------
 
 def hashtag_trends_job(spark, tables_dir):

@@ -1,7 +1,9 @@
 from pyspark.sql import functions as F
 
+from folders import tables
 from termtrends.operators import compare, filters, terms, trends
-from termtrends.plans import analyses
+from termtrends.plans import analyses, jobs
+from termtrends.session import fresh_dir
 
 
 def rows(df, *cols):
@@ -81,3 +83,9 @@ def test_term_ranks_have_no_gaps(fixture_posts, stop):
     for platform in ("Twitter", "Reddit"):
         got = sorted(r["rank"] for r in ranks.where(F.col("platform") == platform).collect())
         assert got == list(range(1, len(got) + 1))
+
+
+def test_popular_terms_report_how_many_comments_they_come_from(spark):
+    path = fresh_dir(spark, "test-post-count")
+    jobs.popular_terms_job(spark, tables("sf0.001"), path)
+    assert spark.read.parquet(path).first()[0] == jobs.popular_posts_job(spark, tables("sf0.001")).where("platform = 'Reddit'").count()
