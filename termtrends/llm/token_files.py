@@ -12,6 +12,7 @@ Blocks live in Parquet files, so any store that Spark reaches can hold them.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -28,6 +29,7 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 BLOCK_IDS = 1_000_000
 KNOWN_WORDS = 700_000
+CLAUSE_END = re.compile(rb"(?<=[a-z])([.,])(?=\s|\Z)")
 BLOCKS = ("part int, part_start long, doc_ids array<long>, n_ids long, width int, ids binary, "
           "low_bits int, low binary, high binary, directory binary")
 
@@ -79,11 +81,15 @@ class EliasFano:
 class TextEncoder:
     """Ids of texts under a vocabulary of the tokenizers library, as packed integers.
 
-    The vocabulary never joins characters across white space, so each distinct
-    word goes through the library once and is then looked up.
+    The vocabulary never joins characters across white space, ignores case and
+    keeps letters apart from punctuation.  So each distinct word goes through
+    the library once, in lower case and without the mark that ends a clause,
+    and is then looked up.
     """
 
     def __init__(self, path: str):
+        # Spark's tasks already keep all cores busy.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -94,7 +100,7 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.words) > KNOWN_WORDS:
             self.words = {}
-        split = [text.encode().split() for text in texts]
+        split = [CLAUSE_END.sub(rb" \1", text.encode().lower()).split() for text in texts]
         new = list(set().union(*split).difference(self.words)) if split else []
         for start in range(0, len(new), 50_000):
             some = new[start:start + 50_000]
@@ -108,7 +114,8 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
 
     ``end_id`` follows each document.  A null text counts as empty and has
     only the end id.  Rows without an id come first; rows with the same id
-    stay side by side.
+    stay side by side.  An empty table gives a file without blocks, and a very
+    long text is never cut: its block is as large as it needs to be.
     """
     docs.sparkSession.sparkContext.addFile(tokenizer_file)
     name = os.path.basename(tokenizer_file)
@@ -157,12 +164,40 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     return blocks.join(F.broadcast(parts), "part").withColumn("start", F.col("before") + F.col("part_start"))
 
 
-def document_ids(block: dict) -> Iterator[tuple[int | None, int, np.ndarray]]:
-    """Id, global start and token ids of every document of a block."""
+def document_ids(block: dict, wanted: set[int | None] | None = None) -> Iterator[tuple[int | None, int, np.ndarray]]:
+    """Id, global start and token ids of every document of a block, or of the ``wanted`` ones.
+
+    Where a document lies is selected from the boundaries, which stay as they are stored.
+    """
     ids = np.frombuffer(block["ids"], f"<u{block['width']}")
-    ends = EliasFano(len(block["doc_ids"]), block["low_bits"], block["low"], block["high"], block["directory"]).decode()
-    for doc_id, start, end in zip(block["doc_ids"], [0, *ends[:-1].tolist()], ends.tolist()):
-        yield doc_id, block["start"] + start, ids[start:end]
+    ends = EliasFano(len(block["doc_ids"]), block["low_bits"], block["low"], block["high"], block["directory"])
+    last, start = -1, 0
+    for i, doc_id in enumerate(block["doc_ids"]):
+        if wanted is None or doc_id in wanted:
+            start = start if last == i - 1 else ends.select(i - 1)
+            last, end = i, ends.select(i)
+            yield doc_id, block["start"] + start, ids[start:end]
+            start = end
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """doc_id, start and token ids of the documents of a token file that are named in ``doc_ids``.
+
+    Only blocks that hold one of them are opened.  Unknown ids have no row,
+    repeated ones in the file one each.
+    """
+    wanted = set(doc_ids)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                rows = [(doc_id, start, ids.tolist()) for doc_id, start, ids in document_ids(batch.slice(i, 1).to_pylist()[0], wanted)]
+                columns = zip(*rows) if rows else [[], [], []]
+                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, [pa.int64(), pa.int64(), pa.list_(pa.int64())])],
+                                                 ["doc_id", "start", "ids"])
+
+    holds_some = F.arrays_overlap("doc_ids", F.lit([*wanted]).cast("array<long>"))
+    return read_token_file(spark, path).where(holds_some).mapInArrow(run, "doc_id long, start long, ids array<long>")
 
 
 def summarise_token_file(spark: SparkSession, path: str) -> DataFrame:

@@ -3,7 +3,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-from termtrends.llm.token_files import VOCABULARY, EliasFano, document_ids, read_token_file, write_token_file
+from termtrends.llm.token_files import VOCABULARY, EliasFano, document_ids, read_documents, read_token_file, write_token_file
 from termtrends.session import fresh_dir
 
 
@@ -19,6 +19,8 @@ def test_files_hold_the_ids_in_order(spark, odd_docs, tables_dir, tokenizer_dir)
     tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, VOCABULARY))
     tokenizer.encode_special_tokens = True
     docs = odd_docs.select("doc_id", "text").union(spark.read.parquet(f"{tables_dir}/documents.parquet").where("doc_id > 9").select("doc_id", "text"))
+    marks = ["Hello, WORLD. x.,y a., b,. It's, don't. 'tis, \u0130I, e\u0301. A.\u0301 end.", "a,b c,", "No.\x0b5. <|endoftext|>, I'M.", "q.\u00a0r,\u2003s"]
+    docs = docs.union(spark.createDataFrame([(i, text) for i, text in enumerate(marks, 10**6)], "doc_id long, text string"))
     path = fresh_dir(spark, "token-file-test")
     write_token_file(docs, path, os.path.join(tokenizer_dir, VOCABULARY))
     blocks = sorted((row.asDict() for row in read_token_file(spark, path).collect()), key=lambda block: block["start"])
@@ -30,6 +32,16 @@ def test_files_hold_the_ids_in_order(spark, odd_docs, tables_dir, tokenizer_dir)
     assert sorted(x.tolist() for _, _, x in found) == want
 
 
+def test_chosen_documents_are_fetched(spark, tokenizer_dir, words):
+    path = fresh_dir(spark, "token-file-test")
+    docs = spark.createDataFrame([(i, words(i, i % 50)) for i in range(300)] + [(7, "again")], "doc_id long, text string")
+    write_token_file(docs, path, os.path.join(tokenizer_dir, VOCABULARY))
+    everything = [(doc_id, start, ids.tolist()) for row in read_token_file(spark, path).collect() for doc_id, start, ids in document_ids(row.asDict())]
+    for chosen in ([7], [0, 1, 2, 299], [150, 150, 5000], []):
+        found = read_documents(spark, path, chosen).collect()
+        assert sorted(map(tuple, found)) == sorted(x for x in everything if x[0] in chosen)
+
+
 def test_no_rows(spark, no_docs, tokenizer_dir):
     path = fresh_dir(spark, "token-file-test")
     write_token_file(no_docs, path, os.path.join(tokenizer_dir, VOCABULARY))
