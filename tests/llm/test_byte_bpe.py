@@ -1,10 +1,11 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from termtrends.llm.byte_bpe import RANK_FILE, SPLIT, WordEncoder, encode_texts, read_ranks
+from termtrends.llm.byte_bpe import RANK_FILE, SPLIT, Decoder, WordEncoder, decode_ids, encode_texts, read_ranks
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +21,7 @@ def test_ids_match_tiktoken_and_decode_to_the_text(spark, rank_file, odd_docs, t
              "".join(letters.choice("abcdeéß") for _ in range(3000)), " ", "'s's"]
     docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) \
         .union(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"))
-    found = encode_texts(docs, rank_file).collect()
+    found = decode_ids(encode_texts(docs, rank_file), rank_file).collect()
     assert len(found) == docs.count()
     for row in found:
         assert row["ids"] == known.encode_ordinary(bytes(row["decoded"]).decode())
@@ -35,5 +36,15 @@ def test_forgetting_words_changes_nothing(rank_file):
     assert [list(small.encode(t)) for t in texts] == [list(large.encode(t)) for t in texts]
 
 
+def test_decoding_reads_nothing_but_the_ids(spark, rank_file):
+    with open(rank_file, "rb") as lines:
+        ranks = read_ranks(lines)
+    tokens = spark.createDataFrame([(1, [ranks[b"Hello"], ranks[b" world"]]), (2, [ranks[b"Hello"], ranks[b" word"]]), (3, []), (4, None), (4, [ranks[b"\xc3"]])],
+                                   "doc_id long, ids array<int>")
+    assert [bytes(row["decoded"]) for row in decode_ids(tokens, rank_file).collect()] == [b"Hello world", b"Hello word", b"", b"", b"\xc3"]
+    with pytest.raises(ValueError):
+        Decoder(ranks).decode(pa.array([[0, 50_256]], pa.list_(pa.int32())))
+
+
 def test_no_rows(no_docs, rank_file):
-    assert encode_texts(no_docs, rank_file).count() == 0
+    assert decode_ids(encode_texts(no_docs, rank_file), rank_file).count() == 0
