@@ -110,15 +110,17 @@ def language_prototypes(docs: DataFrame) -> DataFrame:
 
 
 def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
-    """The rows of ``docs`` (with a column text) and ``lang_pred`` and ``score``, the cosine, at least 0.
+    """The rows of ``docs`` with ``lang_pred`` and ``score``, the cosine, at least 0, in place of text.
 
-    Texts that are null or have no letter get ``und`` and score 0, as do all
-    texts when nothing was learned.
+    Columns that already have these names are replaced.  Texts that are null
+    or have no letter get ``und`` and score 0, as do all texts when nothing was
+    learned.  Of equally near languages the first by name is taken.
     """
     names = sorted(prototypes)
     matrix = np.array([prototypes[name] for name in names], np.float32).reshape(len(names), DIMENSIONS)
     matrix = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
-    kept = [c for c in docs.columns if c != "text"]
+    made = ("text", "lang_pred", "score")
+    kept = [c for c in docs.columns if c not in made]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = LetterVectors()
@@ -137,7 +139,7 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
             score = np.concatenate(scores).astype(np.float64) if scores else np.zeros(0)
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], pa.array(found, pa.string()), pa.array(score)], [*kept, "lang_pred", "score"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name not in made)
     return docs.select(*kept, "text").mapInArrow(run, f"{fields}, lang_pred string, score double")
 
 

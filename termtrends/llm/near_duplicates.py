@@ -5,7 +5,9 @@ they occur.  Hashed darts fall on the plane of elements and ranks; those that
 land inside an element's weight count, and every signature coordinate keeps
 its earliest dart.  Two documents agree on a coordinate with a probability of
 their weighted Jaccard similarity, and a document throws only as many darts as
-the signature needs, however many elements it has.
+the signature needs, however many elements it has.  A document that repeats
+runs gets a second signature with all weights at one, so it also meets those
+that hold the same runs in other numbers.
 
 Documents that share a band of coordinates are compared exactly.  Equal texts
 are one node from the start.  The members of a large bucket are first compared
@@ -111,7 +113,11 @@ class Darts:
 
 
 def signatures(texts: DataFrame) -> DataFrame:
-    """``node``, ``bands`` (one hash for each) and ``sketch`` (a byte for each coordinate); no row for texts without a word."""
+    """``node``, ``bands`` (one hash for each) and ``sketch`` (a byte for each coordinate); no row for texts without a word.
+
+    Both hold the signature of the distinct runs, then the weighted one, which
+    is the same for a text without repeats.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         darts = Darts()
@@ -120,13 +126,14 @@ def signatures(texts: DataFrame) -> DataFrame:
             for node, text in zip(batch["node"].to_pylist(), batch["text"]):
                 elements, weights = shingles(text.as_py())
                 if len(elements):
-                    signature = darts.signature(elements, weights)
-                    rows = signature.reshape(BANDS, ROWS)
+                    plain = darts.signature(elements, np.ones_like(weights))
+                    both = np.stack([plain, darts.signature(elements, weights) if (weights > 1).any() else plain])
                     nodes.append(node)
-                    sketches.append((signature >> np.uint64(56)).astype(np.uint8).tobytes())
-                    bands.append(mix64((rows * _BYTES[:ROWS]).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)))
+                    sketches.append((both >> np.uint64(56)).astype(np.uint8).tobytes())
+                    hashed = (both.reshape(2, BANDS, ROWS) * _BYTES[:ROWS]).sum(axis=2, dtype=np.uint64)
+                    bands.append(mix64(hashed + np.arange(BANDS, dtype=np.uint64)).ravel())
             flat = pa.array(np.concatenate(bands).view(np.int64) if bands else np.zeros(0, np.int64))
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(nodes) + 1) * BANDS, pa.int32()), flat)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(nodes) + 1) * 2 * BANDS, pa.int32()), flat)
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.binary()), lists, pa.array(sketches, pa.binary())], ["node", "bands", "sketch"])
 
     return texts.select("node", "text").mapInArrow(run, "node binary, bands array<long>, sketch binary")
@@ -139,14 +146,19 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return max(len(i) / max(1, len(a[0]) + len(b[0]) - len(i)), both / max(1, a[1].sum() + b[1].sum() - both))
 
 
+def _agreed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """On how many coordinates sketches agree, by the signature that is more alike."""
+    return (a == b).reshape(-1, 2, COORDINATES).sum(axis=2).max(axis=1)
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes whose texts are at least ``SIMILARITY`` alike."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, value = None, None
         for batch in batches:
-            sketches = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, COORDINATES) for c in ("sketch_a", "sketch_b")]
-            keep = (sketches[0] == sketches[1]).sum(axis=1) >= ENOUGH
+            sketches = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, 2 * COORDINATES) for c in ("sketch_a", "sketch_b")]
+            keep = _agreed(*sketches) >= ENOUGH
             for i in np.flatnonzero(keep):
                 if batch["a"][i].as_py() != known:
                     known, value = batch["a"][i].as_py(), shingles(batch["text_a"][i].as_py())
@@ -160,7 +172,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def band_members(signed: DataFrame) -> DataFrame:
     """``bucket`` and ``node`` for every band that texts share, with the bucket's size ``n`` and the places of its leaders."""
-    members = signed.select("node", F.explode("bands").alias("bucket"))
+    members = signed.select("node", F.explode(F.array_distinct("bands")).alias("bucket"))
     place = F.xxhash64("node")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(place).alias("first"), F.max(place).alias("last")).where("n > 1")
     return members.join(sizes, "bucket")
@@ -197,7 +209,7 @@ def links_of_block(rows: pa.Table) -> pa.Table:
     for i in np.flatnonzero(seeking):
         # Two members outside the largest class both seek; the smaller node compares them.
         with_ = others[(classes[others] != classes[i]) & (~outside[others] | (order[others] > order[i]))]
-        agreed = (sketches[with_] == sketches[i]).sum(axis=1)
+        agreed = _agreed(sketches[with_], sketches[i])
         with_, agreed = with_[agreed >= ENOUGH], agreed[agreed >= ENOUGH]
         shared = bands[with_] == bands[i]
         here = bands[i][shared.argmax(axis=1)] == bucket

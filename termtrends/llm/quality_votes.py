@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termtrends.llm.tables import crc_of_id, documents
+from termtrends.operators.filters import sample_exact
 from termtrends.session import read_table, ship_by_value
 
 # The model is fitted on at most this many labelled documents.
@@ -86,8 +87,7 @@ def fit_votes(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> Votes
     their id, so the sample is the same on every run and bounds what the
     driver receives and the tasks hold.
     """
-    chosen = labels.select("doc_id", F.col("label").cast("int")).where("label is not null") \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    chosen = sample_exact(labels.select("doc_id", F.col("label").cast("int")).where("label is not null"), most, key_columns=["doc_id"])
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,10 +105,12 @@ def fit_votes(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> Votes
 def score_texts(docs: DataFrame, votes: Votes | None) -> DataFrame:
     """The rows of ``docs`` with ``score`` and ``predicted`` in place of text.
 
-    Null texts count as empty.  Without a model every score is 0.5.
+    Columns that already have these names are replaced.  Null texts count as
+    empty.  Without a model every score is 0.5.
     """
     shared = docs.sparkSession.sparkContext.broadcast(None if votes is None else vars(votes))
-    kept = [c for c in docs.columns if c != "text"]
+    made = ("text", "score", "predicted")
+    kept = [c for c in docs.columns if c not in made]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = None if shared.value is None else Votes(**shared.value)
@@ -122,7 +124,7 @@ def score_texts(docs: DataFrame, votes: Votes | None) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], pa.array(score), pa.array((score >= GOOD).astype(np.int32))],
                                              [*kept, "score", "predicted"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name not in made)
     return docs.select(*kept, "text").mapInArrow(run, f"{fields}, score double, predicted int")
 
 

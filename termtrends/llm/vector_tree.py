@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termtrends.operators.filters import sample_exact
 from termtrends.session import read_table, ship_by_value, written
 
 NEAREST = 20
@@ -124,13 +125,13 @@ def usable_vectors(table: DataFrame) -> DataFrame:
     """vec_id and vector (double) of rows that can take part.
 
     Leaves out null, empty and zero vectors and those with null or non-finite
-    components; when lengths differ, the most frequent length counts.
+    components.  Shorter vectors are extended by zeros, which changes no product.
     """
     vector = F.col("embedding").cast("array<double>")
     good = table.where("vec_id is not null").select("vec_id", vector.alias("vector")).where(
         F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists("vector", lambda x: x != 0))
-    length = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return good.where(F.size("vector") == (length["n"] if length else 0))
+    size = good.agg(F.max(F.size("vector"))).first()[0] or 0
+    return good.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(size) - F.size("vector"))))
 
 
 def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
@@ -144,7 +145,7 @@ def _top(found: DataFrame, k: int) -> DataFrame:
 
 def calibrated_visits(vectors: DataFrame, queries: DataFrame, tree: Tree, k: int, recall: float) -> int:
     """How many leaves queries must visit for the wanted recall, from trial queries compared with every vector."""
-    trial = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIALS).toArrow()
+    trial = sample_exact(queries, TRIALS, key_columns=["vec_id"]).toArrow()
     ids, matrix = trial["vec_id"].to_numpy(), _matrix(trial["vector"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +172,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, recall: flo
     Fewer than ``k`` candidates are all returned.
     """
     result = "query_id long, vec_id long, score double"
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
+    sample = sample_exact(vectors, SAMPLE, key_columns=["vec_id"]).toArrow().sort_by("vec_id")
     if not len(sample) or queries.isEmpty():
         return _top(vectors.sparkSession.createDataFrame([], result), k).select("query_id", "rank", "vec_id", "score")
     tree = Tree.fit(_matrix(sample["vector"]))

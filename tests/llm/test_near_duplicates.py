@@ -32,6 +32,15 @@ def test_large_groups_of_copies_are_one_class(spark, words):
     assert sum(row["keep"] for row in found) == 21
 
 
+def test_a_passage_repeated_many_times_does_not_hide_a_copy(spark, words):
+    passage, rest = words(1, 12), words(2, 600)
+    texts = [f"{passage} {rest}", " ".join([passage] * 80 + [rest]), " ".join([passage] * 79 + [words(3, 20)]), words(4, 600)]
+    first, second = map(shingles, texts[:2])
+    assert len(first & second) / len(first | second) > 0.8
+    found = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["class_id"] for row in found} == {0: 0, 1: 0, 2: 2, 3: 3}
+
+
 def test_pairs_among_many_pages_of_one_template_are_found(spark, words):
     # Made-up pages: any two are 78 % alike, and the two of a pair share two more words, which makes them 82 % alike.
     base, rows = words(1, 400).split(), []

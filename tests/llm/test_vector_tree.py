@@ -31,7 +31,7 @@ def test_odd_vectors_take_no_part(spark):
             (6, [float("inf"), 1.0]), (7, [None, 1.0]), (8, []), (None, [1.0, 1.0]), (9, [1.0])]
     usable = usable_vectors(spark.createDataFrame(rows, SCHEMA))
     found = search(usable, usable.where("vec_id = 0")).collect()
-    assert [tuple(row) for row in found] == [(0, 1, 1, 0.5), (0, 2, 2, 0.5)]
+    assert [tuple(row) for row in found] == [(0, 1, 9, 1.0), (0, 2, 1, 0.5), (0, 3, 2, 0.5)]
 
 
 def test_no_vectors(spark):
