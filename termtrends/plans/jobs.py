@@ -282,9 +282,17 @@ def thread_reply_lag_job(spark, tables_dir):
     return activity.thread_reply_lag(_current_comments(spark, tables_dir, "parent_id", "forum", "created_utc"))
 
 
+def _current_comment_marks(spark, tables_dir, *columns):
+    """Current comments whose text is only a deletion mark, empty or null, so that no full text is shuffled."""
+    from pyspark.sql import functions as F
+    from termtrends.functions.text import is_deleted_or_removed
+    mark = F.when(is_deleted_or_removed("body"), F.col("body")).when(F.col("body").isNotNull(), "")
+    return captures.latest_comments(comment_dump(spark, tables_dir).withColumn("body", mark), "body", *columns)
+
+
 def forum_activity_job(spark, tables_dir):
     from termtrends.operators import activity
-    return activity.forum_activity(_current_comments(spark, tables_dir))
+    return activity.forum_activity(_current_comment_marks(spark, tables_dir, "forum", "ups", "created_utc"))
 
 
 def handle_activity_job(spark, tables_dir):
@@ -349,7 +357,8 @@ def keyword_expansion_job(spark, tables_dir):
 
 def approx_distinct_authors_job(spark, tables_dir):
     from termtrends.operators import approx
-    return approx.approx_distinct_authors(timed(spark, tables_dir))
+    return approx.approx_distinct_authors(captures.timed_comments(
+        _current_comment_marks(spark, tables_dir, "forum", "ups", "created_utc", "author")))
 
 
 def approx_distinct_terms_job(spark, tables_dir):
@@ -575,6 +584,19 @@ def comment_volume_subtotals_job(spark, tables_dir):
     return volumes.comment_volume_subtotals(_current_comments(spark, tables_dir, "forum", "author", "created_utc"))
 
 
+def thread_transcripts_job(spark, tables_dir):
+    """The comments of every thread in reading order."""
+    from termtrends.operators import graph, transcripts
+    current = _current_comments(spark, tables_dir, "parent_id", "ups", "author", "body")
+    return transcripts.thread_transcripts(current, graph.thread_depth(_current_comments(spark, tables_dir, "parent_id")))
+
+
+def term_adoption_job(spark, tables_dir):
+    """How many authors take up each term, month by month."""
+    from termtrends.operators import adoption
+    return adoption.term_adoption(timed(spark, tables_dir), stop_terms(spark, tables_dir))
+
+
 # Further term analyses ------------------------------------------------
 
 def hashtag_trends_job(spark, tables_dir):
