@@ -31,7 +31,7 @@ from termtrends.session import ship_by_value
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # A worker forgets its words beyond this many, which bounds its memory.
-KNOWN_WORDS = 900_000
+KNOWN_WORDS = 600_000
 # Words that one query encodes.
 QUERY_WORDS = 50_000
 # Words longer than this contract all places of their lowest pair in one step.
@@ -193,7 +193,7 @@ def _in_parts(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
             start, size = end, 0
 
 
-def encode_texts(docs: DataFrame, rank_file: str, batch_chars: int = 3_000_000) -> DataFrame:
+def encode_texts(docs: DataFrame, rank_file: str, batch_chars: int = 2_000_000) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every whole text of ``docs`` (doc_id, text).
 
     A null text counts as empty and has no token; repeated rows are encoded
