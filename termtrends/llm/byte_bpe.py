@@ -30,7 +30,7 @@ from termtrends.session import ship_by_value
 # How the vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# A worker forgets its words beyond this many, which bounds its memory.
+# Beyond this many, a worker forgets the words that its next texts don't use, which bounds its memory.
 KNOWN_WORDS = 600_000
 # Words that one query encodes.
 QUERY_WORDS = 50_000
@@ -148,16 +148,17 @@ class WordEncoder:
 
         A text is cut before each space that a word follows, where no token
         can cross, so that repeated pieces are split and encoded only once.
+        A piece that is a known word needs no splitting.
         """
-        if len(self.known) > self.known_words:
-            self.known = {}
         cut = [CUT.split(text) if UNEVEN.search(text) else text.replace(" ", "\0 ").split("\0") for text in texts]
-        pieces = {piece: self.split.findall(piece) for piece in set().union(*cut)}
-        self.learn(itertools.chain.from_iterable(pieces.values()))
-        ids = self.known.__getitem__
-        for piece, words in pieces.items():
-            pieces[piece] = ids(words[0]) if len(words) == 1 else b"".join(map(ids, words))
-        return [b"".join(map(pieces.__getitem__, found)) for found in cut]
+        pieces = set().union(*cut)
+        if len(self.known) > self.known_words:
+            self.known = {word: self.known[word] for word in pieces.intersection(self.known)}
+        new = {piece: self.split.findall(piece) for piece in pieces.difference(self.known)}
+        self.learn(itertools.chain.from_iterable(new.values()))
+        ids = dict(zip(pieces, map(self.known.get, pieces)))
+        ids.update((piece, b"".join(map(self.known.__getitem__, words))) for piece, words in new.items() if len(words) != 1)
+        return [b"".join(map(ids.__getitem__, found)) for found in cut]
 
 
 class Decoder:
