@@ -540,6 +540,17 @@ def stream_remove_deleted_tweets_job(spark, tables_dir, run_dir=None):
     return removals.write_kept_tweets(spark, out, fresh_dir(spark, "kept_tweets"))
 
 
+def comment_history_job(spark, tables_dir, store_dir=None):
+    """Every version of each comment with its period of validity.
+
+    Captures are kept in ``store_dir``, where a later run goes on, by default a new folder.
+    """
+    from termtrends.operators import history
+    store = store_dir or fresh_dir(spark, "comment_history")
+    history.update_history(spark, store, comment_dump(spark, tables_dir))
+    return history.comment_versions(history.open_history(spark, store))
+
+
 # Phrases, links and platforms -----------------------------------------
 
 def phrase_scores_job(spark, tables_dir):
@@ -597,6 +608,18 @@ def term_adoption_job(spark, tables_dir):
     return adoption.term_adoption(timed(spark, tables_dir), stop_terms(spark, tables_dir))
 
 
+def topic_search_job(spark, tables_dir):
+    """The posts most relevant to each topic of the watch list."""
+    from termtrends.operators import search
+    return search.topic_search(timed(spark, tables_dir), stop_terms(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "watch_terms")))
+
+
+def event_digest_job(spark, tables_dir):
+    """Terms that burst together in the same posts, with the leading post of each event."""
+    from termtrends.operators import events
+    return events.event_digest(timed(spark, tables_dir), stop_terms(spark, tables_dir))
+
+
 # Further term analyses ------------------------------------------------
 
 def hashtag_trends_job(spark, tables_dir):

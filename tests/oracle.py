@@ -24,6 +24,8 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, Decimal):
