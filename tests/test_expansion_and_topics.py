@@ -2,6 +2,7 @@ import bisect
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from folders import tables
@@ -69,20 +70,29 @@ def test_topics_rank_terms_outside_the_fitted_vocabulary(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, subjects))
 
 
-def test_neighbors_report_true_cosine(spark):
+def test_nearest_terms_equal_brute_force(spark):
+    rng = np.random.default_rng(3)
+    vectors = {f"t{i:03}": rng.integers(-3, 4, 5).astype(float).tolist() for i in range(300)} | {"zero": [0.0] * 5, "same": [1.0] * 5, "twin": [2.0] * 5}
+    table = spark.createDataFrame(list(vectors.items()), "term string, vector array<double>").repartition(5)
+    asked = ["t000", "t100", "same"]
+    got = {}
+    for row in learn.nearest_terms(table, table.where(F.col("term").isin(asked)), 7).collect():
+        got.setdefault(row.term, {})[row.rank] = row.similarity
+        assert row.neighbor != row.term and abs(row.similarity - _cosine(vectors[row.term], vectors[row.neighbor])) < 1e-12
+    for term in asked:
+        best = sorted((_cosine(vectors[term], other) for name, other in vectors.items() if name != term), reverse=True)[:7]
+        assert np.allclose([got[term][rank] for rank in range(1, 8)], best)
+
+
+def _cosine(a, b):
+    return float(np.dot(a, b) / (np.linalg.norm(a) * np.linalg.norm(b) or 1))
+
+
+def test_every_frequent_term_has_all_its_neighbors(spark):
     folder = tables("sf0.01")
-    timed = jobs.timed(spark, folder)
-    got = learn.term_neighbors(timed, jobs.stop_terms(spark, folder), frequent=20, neighbors=5)
-    rows = got.collect()
-    assert rows
-    per_term = {}
-    for r in rows:
-        per_term.setdefault(r["term"], []).append((r["rank"], r["similarity"]))
-        assert r["term"] != r["neighbor"] and -1.0 <= r["similarity"] <= 1.0 + 1e-9
-    for ranked in per_term.values():
-        sims = [s for _, s in sorted(ranked)]
-        assert sims == sorted(sims, reverse=True)
-        assert [k for k, _ in sorted(ranked)] == list(range(1, len(ranked) + 1))
+    rows = learn.term_neighbors(jobs.timed(spark, folder), jobs.stop_terms(spark, folder), frequent=20, neighbors=5).collect()
+    assert len(rows) == 100 and {row.rank for row in rows} == {1, 2, 3, 4, 5}
+
 
 
 def _auc(pairs):
