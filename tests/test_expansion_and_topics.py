@@ -70,6 +70,33 @@ def test_topics_rank_terms_outside_the_fitted_vocabulary(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, subjects))
 
 
+def test_topics_are_fitted_on_stored_vectors(spark, monkeypatch):
+    plans = []
+
+    class Watched(learn.LDA):
+        def fit(self, dataset):
+            plans.append(dataset._jdf.queryExecution().optimizedPlan().toString())
+            return super().fit(dataset)
+
+    monkeypatch.setattr(learn, "LDA", Watched)
+    timed = spark.createDataFrame([("Twitter", i, "apple pear" if i % 2 else "moon orbit", None) for i in range(40)], TIMED_SCHEMA)
+    assert learn.topic_clusters(timed, None, k=2, top=2, max_iter=2).count() == 4
+    assert len(plans) == 1 and "UDF" not in plans[0]
+
+
+def test_term_neighbors_read_each_post_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    timed = spark.createDataFrame([("Twitter", i, "apple pear plum", None) for i in range(30)], TIMED_SCHEMA)
+    rows = learn.term_neighbors(timed.withColumn("text", counted.asNondeterministic()("text")), None, neighbors=1).collect()
+    assert len(rows) == 3 and read.value == 30
+
+
 def test_nearest_terms_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = {f"t{i:03}": rng.integers(-3, 4, 5).astype(float).tolist() for i in range(300)} | {"zero": [0.0] * 5, "same": [1.0] * 5, "twin": [2.0] * 5}
