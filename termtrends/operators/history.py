@@ -42,17 +42,17 @@ def comment_versions(captures: DataFrame) -> DataFrame:
     """One row per version: its state, when it was first seen and when the next version was (null for the last).
 
     Both neighbours are found over range slices of the order, so a comment
-    with very many captures is spread over tasks; of the captures compared
-    only a digest of the state travels.
+    with very many captures is spread over tasks.  Only times and digests of
+    the states travel for that; the states join the finished versions.
     """
-    marked = written(captures.select("comment_id", F.col("ingested_at").alias("at"), "state",
-                                     F.sha2(F.to_json("state"), 256).alias("digest")), "comment-captures")
-    starts = last_before(marked, marked.select("comment_id", "at", "digest"), "comment_id") \
-        .where("last is null or last.digest != digest").select("comment_id", F.col("at").alias("valid_from"), "state")
+    digest = F.unhex(F.substring(F.sha2(F.to_json("state"), 256), 1, 32))
+    marked = written(captures.select("comment_id", F.col("ingested_at").alias("at"), digest.alias("digest")), "comment-captures")
+    starts = last_before(marked, marked, "comment_id").where("last is null or last.digest != digest")
     # Backwards in time, the next version is the last one before.
-    starts = written(starts.withColumn("at", -F.unix_micros("valid_from")), "comment-versions")
-    return last_before(starts, starts.select("comment_id", "at", F.col("valid_from").alias("valid_to")), "comment_id") \
-        .select("comment_id", "valid_from", "last.valid_to", "state.*")
+    starts = written(starts.select("comment_id", (-F.unix_micros("at")).alias("at")), "comment-versions")
+    versions = last_before(starts, starts, "comment_id").select(
+        "comment_id", F.timestamp_micros(-F.col("at")).alias("ingested_at"), F.timestamp_micros(-F.col("last.at")).alias("valid_to"))
+    return captures.join(versions, ["comment_id", "ingested_at"]).select("comment_id", F.col("ingested_at").alias("valid_from"), "valid_to", "state.*")
 
 
 # DuckDB SQL for the versions of all captures.

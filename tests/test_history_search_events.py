@@ -39,6 +39,17 @@ def test_batches_in_any_order_give_the_full_history(spark):
     assert history.open_history(spark, store).count() == stored == len(rows)
 
 
+def test_versions_are_told_apart_without_moving_texts(spark, monkeypatch):
+    moved = []
+    last_before = history.last_before
+    monkeypatch.setattr(history, "last_before", lambda asked, known, key: moved.extend(asked.columns + known.columns) or last_before(asked, known, key))
+    rows = [(1, body, "1", 1, "f", "a", None, START + dt.timedelta(minutes=i)) for i, body in enumerate("aab")]
+    store = fresh_dir(spark, "test-history")
+    history.update_history(spark, store, spark.createDataFrame(rows, COMMENTS))
+    assert sorted(row.body for row in history.comment_versions(history.open_history(spark, store)).collect()) == ["a", "b"]
+    assert set(moved) == {"comment_id", "at", "digest"}
+
+
 def test_scores_follow_the_formula(spark, stop):
     texts = ["Red fox. red the", "fox", "", "the", "den den den red owl", "owl"]
     posts = spark.createDataFrame([("Twitter", i, text, None, None) for i, text in enumerate(texts)], POSTS)
