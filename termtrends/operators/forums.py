@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termtrends.functions.text import is_term, token_array
 from termtrends.functions.time import utc_day
-from termtrends.operators.terms import post_terms, term_counts, top_terms
+from termtrends.operators.terms import MAX_BROADCAST_STOP_TERMS, post_terms, term_counts, top_terms
+from termtrends.session import bounded_broadcast, written
 from termtrends.sources.dumps import REDDIT
 
 
@@ -77,27 +79,28 @@ def keyword_expansion(timed: DataFrame, stop_terms: DataFrame | None, seed: str,
     """Grow ``{seed}`` by repeatedly adding the strongest co-occurring term.
 
     Each round takes the posts with at least one term of the set, counts
-    their other terms and adds the most frequent (ties by term).  The
-    per-post term table is checkpointed once and reused by every round; only
-    the single winning term per round returns to the driver to extend the
-    set, which holds at most ``rounds + 1`` terms and is broadcast.
+    their other terms and adds the most frequent (ties by term).  Posts are
+    written once as arrays of their terms, so a round reads them where they
+    lie and shuffles only counts.  Stop terms are taken out of the counts.
+    Only the winning term of a round returns to the driver.
     """
     spark = timed.sparkSession
-    terms = post_terms(timed.select("platform", "post_id", "text"), stop_terms,
-                       keep=("platform", "post_id"))
-    if checkpoint:
-        from termtrends.session import shared_dir
-        shared_dir(spark)
-        terms = terms.checkpoint(eager=True)
+    if stop_terms is not None:
+        if not stop_terms.where(F.col("term") == seed).isEmpty():
+            rounds = 0  # No post has a stop term among its terms.
+        stop_terms = bounded_broadcast(stop_terms.select("term").distinct(), MAX_BROADCAST_STOP_TERMS)
+    posts = timed.select(F.filter(token_array("text"), is_term).alias("terms")).where("size(terms) > 0")
+    if checkpoint and rounds:
+        posts = written(posts, "expansion-posts")
     chosen: list[tuple[int, str, int]] = []
     current = [seed]
     for rnd in range(1, rounds + 1):
-        members = F.broadcast(spark.createDataFrame([(t,) for t in current], "term string"))
-        matched = terms.join(members, on="term", how="left_semi").select("platform", "post_id").distinct()
-        others = terms.join(matched, on=["platform", "post_id"], how="left_semi") \
-            .join(members, on="term", how="left_anti")
-        best = others.groupBy("term").agg(F.count(F.lit(1)).alias("n")) \
-            .orderBy(F.col("n").desc(), F.col("term").asc()).limit(1).collect()
+        members = [F.lit(term) for term in current]
+        matched = posts.where(F.arrays_overlap("terms", F.array(*members)))
+        counts = term_counts(matched.select(F.explode("terms").alias("term")).where(~F.col("term").isin(current)), by=())
+        if stop_terms is not None:
+            counts = counts.join(stop_terms, "term", "left_anti")
+        best = counts.orderBy(F.col("n").desc(), F.col("term").asc()).limit(1).collect()
         if not best:
             break
         chosen.append((rnd, best[0]["term"], int(best[0]["n"])))

@@ -38,6 +38,18 @@ def test_keyword_expansion_matches_brute_force(spark):
     assert got == _brute_expansion(docs, "alpha", 4)
 
 
+def test_keyword_expansion_keeps_one_row_per_post_and_no_stop_terms(spark, monkeypatch):
+    kept = []
+    written = forums.written
+    monkeypatch.setattr(forums, "written", lambda df, name: kept.append(written(df, name)) or kept[-1])
+    texts = ["alpha the the the beta", "beta gamma the gamma gamma", "the delta", ""]
+    timed = spark.createDataFrame([("Reddit", i, text, None) for i, text in enumerate(texts)], TIMED_SCHEMA)
+    stop = spark.createDataFrame([("the",), (None,)], "term string")
+    assert [tuple(r) for r in forums.keyword_expansion(timed, stop, "alpha").collect()] == [(1, "beta", 1), (2, "gamma", 3)]
+    assert [df.count() for df in kept] == [3]
+    assert forums.keyword_expansion(timed, stop, "the").isEmpty()
+
+
 def test_topics_separate_two_vocabularies(spark):
     rng = random.Random(11)
     a = [f"apple{i}" for i in range(8)]
