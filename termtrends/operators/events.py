@@ -9,26 +9,32 @@ from termtrends.functions.time import utc_day
 from termtrends.operators.components import connected_components
 from termtrends.operators.forums import BURST_DETECTION_SQL, burst_detection
 from termtrends.operators.terms import terms_once, terms_sql
-from termtrends.session import written
+from termtrends.session import bounded_broadcast, written
 from termtrends.sources.captures import TIMED_POSTS_SQL
 
+# More bursts than this are joined with a shuffle instead of being broadcast.
+MAX_BROADCAST_BURSTS = 1_000_000
+
 
 def event_digest(timed: DataFrame, stop_terms: DataFrame, s: float = 0.2) -> DataFrame:
     """Events: terms bursting on one platform and day, linked where they share posts.
 
     Two terms are linked if at least the share ``s`` of the posts with either
     holds both.  Each event has its most used term, all its terms, its number
-    of posts and the most popular of them.  Pairs are formed inside one post,
-    from its bursting terms only, and counted before they are shuffled.
+    of posts and the most popular of them.  Dated posts are written once for
+    all steps, then kept as one row with their bursting terms.  Pairs are formed
+    inside one post and counted before they are shuffled.
     """
     day = ["platform", "day"]
+    timed = written(timed.where("event_time is not null").select("platform", "post_id", "popularity", "text", "event_time"), "dated-posts")
     bursts = written(burst_detection(timed, stop_terms).select(*day, "term", "n"), "bursts")
-    dated = timed.where("event_time is not null").select(*day[:1], "post_id", "popularity", "text", utc_day("event_time").alias("day"))
-    keep = ("platform", "day", "post_id", "popularity")
-    hits = written(terms_once(dated, stop_terms, keep=keep).join(bursts.select(*day, "term"), [*day, "term"]), "burst-posts")
+    dated = timed.select("platform", "post_id", "popularity", "text", utc_day("event_time").alias("day"))
+    found = terms_once(dated, stop_terms, keep=(*day, "post_id", "popularity")).join(
+        bounded_broadcast(bursts.select(*day, "term"), MAX_BROADCAST_BURSTS), [*day, "term"])
+    together = written(found.groupBy(*day, "post_id").agg(
+        F.max("popularity").alias("popularity"), F.array_sort(F.collect_set("term")).alias("terms")), "burst-posts")
+    hits = together.select(*day, "post_id", "popularity", F.explode("terms").alias("term"))
     posts = hits.groupBy(*day, "term").agg(F.count("*").alias("posts"))
-
-    together = hits.groupBy(*day, "post_id").agg(F.array_sort(F.collect_list("term")).alias("terms")).where("size(terms) > 1")
     pairs = together.select(*day, "terms", F.posexplode("terms").alias("i", "a")) \
         .select(*day, "a", F.explode(F.expr("slice(terms, i + 2, size(terms))")).alias("b")).groupBy(*day, "a", "b").agg(F.count("*").alias("both"))
     linked = pairs.join(posts.select(*day, F.col("term").alias("a"), F.col("posts").alias("with_a")), [*day, "a"]) \
@@ -39,12 +45,12 @@ def event_digest(timed: DataFrame, stop_terms: DataFrame, s: float = 0.2) -> Dat
         return F.struct(*day, F.col(term).alias("term"))
 
     # A link to itself keeps a term that has no other.
-    links = linked.select(node("a").alias("a"), node("b").alias("b")).union(bursts.select(node("term"), node("term")))
+    links = written(linked.select(node("a").alias("a"), node("b").alias("b")).union(bursts.select(node("term"), node("term"))), "event-links")
     members = written(connected_components(links).select("node.*", F.col("component.term").alias("component")), "event-terms")
     event = [*day, "component"]
     named = members.join(bursts, [*day, "term"]).groupBy(*event).agg(
         F.min(F.struct(-F.col("n"), "term")).getField("term").alias("event"), F.array_sort(F.collect_list("term")).alias("terms"))
-    read = hits.join(members, [*day, "term"]).groupBy(*event, "post_id").agg(F.max("popularity").alias("popularity")).groupBy(*event).agg(
+    read = hits.join(bounded_broadcast(members, MAX_BROADCAST_BURSTS), [*day, "term"]).groupBy(*event, "post_id").agg(F.max("popularity").alias("popularity")).groupBy(*event).agg(
         F.count("*").alias("posts"), F.max(F.struct("popularity", (-F.col("post_id")).alias("id"))).alias("top"))
     return named.join(read, event).select(*day, "event", "terms", "posts", (-F.col("top.id")).alias("top_post_id"))
 

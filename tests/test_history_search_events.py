@@ -80,3 +80,17 @@ def test_linked_bursts_become_one_event(spark, stop):
     alone = events.event_digest(posts, stop, s=0.9)
     assert alone.count() == 4 and alone.where(F.size("terms") > 1).isEmpty()
     assert events.event_digest(posts.limit(0), stop).isEmpty()
+
+
+def test_events_read_each_post_once(spark, stop):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    rows = [("Twitter", i, "quake tremor" if i else "quiet", 1, START + dt.timedelta(days=min(i, 1))) for i in range(31)]
+    posts = spark.createDataFrame(rows, POSTS).withColumn("text", counted.asNondeterministic()("text"))
+    assert [row.terms for row in events.event_digest(posts, stop).collect()] == [["quake", "tremor"]]
+    assert read.value == len(rows)
