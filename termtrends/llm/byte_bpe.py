@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with DuckDB recursive queries.
 
 Each partition encodes the distinct words of its texts in one recursive query:
-rows of (word, position, token) join the merge table, and every word contracts
+the neighbouring tokens of every word join the merge table, and each word contracts
 its leftmost pair of lowest rank until none of its pairs merges.  Documents are
 then put together from their words.  Decoding joins the ids of a document with
 the vocabulary and puts their bytes together by an ordered aggregation; it
@@ -37,30 +37,26 @@ QUERY_WORDS = 50_000
 # Words longer than this contract all places of their lowest pair in one step.
 LONG_WORD = 256
 
-# `best` packs the rank and position of the pair that a word contracts next.
-# A row carries its pair's merged token and the position before it.
+# `best` packs the rank and place of the pair that a word contracts next.
+# A word without such a pair is done.
 ENCODE = """
 with recursive step as (
-  select w, p, t, merged, before, min(merged::bigint * 1048576 + p) over (partition by w) as best
-  from (select w, p, t, before, merged
-        from (select w, p, t, lead(t) over v as next, lag(p) over v as before from start window v as (partition by w order by p))
-        left join merges on a = t and b = next)
+  select w, t, false as done from start
   union all
-  select w, p, t, merged, before, min(merged::bigint * 1048576 + p) over (partition by w) as best
-  from (select w, p, t, before, merged
-        from (select w, p, t, lead(t) over v as next, lag(p) over v as before
-              from (select w, p, case when p = best % 1048576 then merged else t end as t
-                    from step where best is not null and before is distinct from best % 1048576)
-              window v as (partition by w order by p))
-        left join merges on a = t and b = next))
-select w, list(t order by p) as ids from step where best is null group by w
+  select w, case when best is null then t else t[:best % 1048576 - 1] || [(best // 1048576)::integer] || t[best % 1048576 + 2:] end, best is null
+  from step left join (select w, min(merged::bigint * 1048576 + p) as best
+                       from (select w, generate_subscripts(t, 1) as p, unnest(t) as a, unnest(t[2:]) as b from step where not done)
+                       join merges using (a, b) group by w) using (w)
+  where not done)
+select w, t as ids from step where done
 """
 
 # In a run of overlapping lowest pairs (aaaa) every other one is contracted.
 ENCODE_LONG = """
 with recursive step as (
   select w, p, t, merged, min(merged) over (partition by w) as best
-  from (select w, p, t, merged from (select w, p, t, lead(t) over (partition by w order by p) as next from start)
+  from (select w, p, t, merged from (select w, p, t, lead(t) over (partition by w order by p) as next
+                                    from (select w, generate_subscripts(t, 1) as p, unnest(t) as t from start))
         left join merges on a = t and b = next)
   union all
   select w, p, t, merged, min(merged) over (partition by w) as best
@@ -134,10 +130,9 @@ class WordEncoder:
                 self._encode(some[start:start + QUERY_WORDS], query)
 
     def _encode(self, some: list[tuple[str, bytes]], query: str) -> None:
-        lengths = np.array([len(data) for _, data in some])
-        first = np.repeat(np.cumsum(lengths) - lengths, lengths)
-        _fill(self.db, "start", w=np.repeat(np.arange(len(some), dtype=np.int32), lengths), p=(np.arange(len(first)) - first).astype(np.int32),
-              t=self.byte_ids[np.frombuffer(b"".join(data for _, data in some), np.uint8)])
+        ends = np.cumsum([0, *(len(data) for _, data in some)], dtype=np.int32)
+        letters = self.byte_ids[np.frombuffer(b"".join(data for _, data in some), np.uint8)]
+        _fill(self.db, "start", w=np.arange(len(some), dtype=np.int32), t=pa.ListArray.from_arrays(ends, letters))
         found = self.db.sql(query).to_arrow_table().combine_chunks()
         ids = found["ids"].combine_chunks()
         packed, ends = ids.flatten().to_numpy().astype("<i4").tobytes(), (np.cumsum(ids.value_lengths().to_numpy()) * 4).tolist()
@@ -148,13 +143,14 @@ class WordEncoder:
 
         A text is cut before each space that a word follows, where no token
         can cross, so that repeated pieces are split and encoded only once.
-        A piece that is a known word needs no splitting.
+        A piece that is a known word or plain letters needs no splitting.
         """
         cut = [CUT.split(text) if UNEVEN.search(text) else text.replace(" ", "\0 ").split("\0") for text in texts]
         pieces = set().union(*cut)
         if len(self.known) > self.known_words:
             self.known = {word: self.known[word] for word in pieces.intersection(self.known)}
-        new = {piece: self.split.findall(piece) for piece in pieces.difference(self.known)}
+        new = {piece: [piece] if piece.isascii() and piece.removeprefix(" ").isalpha() else self.split.findall(piece)
+               for piece in pieces.difference(self.known)}
         self.learn(itertools.chain.from_iterable(new.values()))
         ids = dict(zip(pieces, map(self.known.get, pieces)))
         ids.update((piece, b"".join(map(self.known.__getitem__, words))) for piece, words in new.items() if len(words) != 1)

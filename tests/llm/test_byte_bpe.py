@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -48,3 +49,16 @@ def test_decoding_reads_nothing_but_the_ids(spark, rank_file):
 
 def test_no_rows(no_docs, rank_file):
     assert decode_ids(encode_texts(no_docs, rank_file), rank_file).count() == 0
+
+
+def test_long_new_words_take_little_memory(rank_file):
+    with open(rank_file, "rb") as lines:
+        ranks = read_ranks(lines)
+    letters = random.Random(1)
+    words = ["".join(chr(letters.randrange(0x4E00, 0x9FA5)) for _ in range(60)) for _ in range(6000)]  # made up for the test
+    encoder = WordEncoder(ranks)
+    encoder.db.execute("set temp_directory = ''")
+    encoder.db.execute("set memory_limit = '72MB'")
+    encoder.learn(words)
+    known = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    assert [np.frombuffer(encoder.known[word], "<i4").tolist() for word in words] == known.encode_ordinary_batch(words, num_threads=1)
