op3, language of a text: number letters by look-up, not by sorting

Symptom: Identifying languages took 842 CPU seconds per GB of documents, almost all of it in Python.
Evidence: More than half of the time of bundling texts went into sorting every letter and every three letters in a row to number them.
Fix: Letters, pairs and triples are numbered through small tables; sorting stays for alphabets too large for a table. The vectors are the same bit for bit.
Effect: at 0.6 GB of input CPU 1063 -> 452 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9219 -> 3330 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 117 -> 45 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 490 -> 289 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -25,6 +25,22 @@ PIECE = 500_000
 UNKNOWN = "und"
 
 
+def numbered(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of ``values``, all below ``size``, in ascending order, and the place of each value among them.
+
+    Looking values up in a table spares sorting them; only where the table
+    would be larger than the sorted copies are they sorted.
+    """
+    if size > 2 * len(values):
+        return np.unique(values, return_inverse=True)
+    seen = np.zeros(size, bool)
+    seen[values] = True
+    distinct = np.flatnonzero(seen)
+    places = np.zeros(size, np.int64)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places[values]
+
+
 class LetterVectors:
     """Bundles texts; letter vectors follow from the code point alone, so all tasks agree."""
 
@@ -64,17 +80,19 @@ class LetterVectors:
         keep[1:] = (codes[1:] != 32) | (codes[:-1] != 32) | (owner[1:] != owner[:-1])
         codes, owner = codes[keep], owner[keep]
         lettered[owner[codes != 32]] = True
-        alphabet, found = np.unique(codes, return_inverse=True)
+        alphabet, found = numbered(codes, int(codes.max()) + 1)
         n = len(alphabet)
         whole = owner[2:] == owner[:-2]
-        grams = ((found[:-2] * n + found[1:-1]) * n + found[2:])[whole]
-        used, gram = np.unique(grams, return_inverse=True)
+        # Numbering pairs first keeps the table of three letters in a row small for large alphabets too.
+        pairs, pair = numbered(found[:-1] * n + found[1:], n * n)
+        used, gram = numbered((pair[:-1] * n + found[2:])[whole], len(pairs) * n)
         bound = [np.roll(letters, 2 - k, axis=1) for k, letters in enumerate([np.stack([self.letter(int(c)) for c in alphabet])] * 3)]
-        rows, row = np.unique(owner[2:][whole], return_inverse=True)
+        rows, row = numbered(owner[2:][whole], len(lettered))
         counts = np.bincount(row * len(used) + gram, minlength=len(rows) * len(used)) if len(rows) * len(used) <= 20_000_000 else None
         for first in range(0, len(used), 4096):
             some = used[first:first + 4096]
-            table = (bound[0][some // (n * n)] * bound[1][some // n % n] * bound[2][some % n]).astype(np.float32)
+            start = pairs[some // n]
+            table = (bound[0][start // n] * bound[1][start % n] * bound[2][some % n]).astype(np.float32)
             if counts is not None:
                 block = counts.reshape(len(rows), -1)[:, first:first + 4096]
             else:
