comment_history: put captures in order once

Symptom: comment_history read 5,907,155 rows for a dump of 544,225 captures.
Evidence: Finding when a version ends sampled, shuffled and wrote the version starts in range slices again, although they came out of slices with the same order.
Fix: last_before keeps the slice of each row, and the search for the next version reads these slices backwards instead of making new ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 658 -> 496 s, shuffle 3.69 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 3.39 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1990 -> 1547 s, shuffle 22.64 -> 18.31 GB, spill 0.00 -> 0.00 GB, read 27.89 -> 20.34 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 764 -> 483 s, shuffle 3.67 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 3.38 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termtrends.operators.replies import last_before
+from termtrends.operators.replies import last_before, last_in_slices
 from termtrends.session import written
 
 STATE = ["body", "created_utc", "ups", "forum", "author", "parent_id"]
@@ -41,17 +41,17 @@ def update_history(spark: SparkSession, path: str, comment_dump: DataFrame) -> N
 def comment_versions(captures: DataFrame) -> DataFrame:
     """One row per version: its state, when it was first seen and when the next version was (null for the last).
 
-    Both neighbours are found over range slices of the order, so a comment
-    with very many captures is spread over tasks.  Only times and digests of
+    Both neighbours are found over the same range slices of the order, so a
+    comment with very many captures is spread over tasks.  Only times and digests of
     the states travel for that; the states join the finished versions.
     """
     digest = F.unhex(F.substring(F.sha2(F.to_json("state"), 256), 1, 32))
     marked = written(captures.select("comment_id", F.col("ingested_at").alias("at"), digest.alias("digest")), "comment-captures")
     starts = last_before(marked, marked, "comment_id").where("last is null or last.digest != digest")
-    # Backwards in time, the next version is the last one before.
-    starts = written(starts.select("comment_id", (-F.unix_micros("at")).alias("at")), "comment-versions")
-    versions = last_before(starts, starts, "comment_id").select(
-        "comment_id", F.timestamp_micros(-F.col("at")).alias("ingested_at"), F.timestamp_micros(-F.col("last.at")).alias("valid_to"))
+    # With numbers turned round, the same slices run backwards, and the next version is the last one before.
+    starts = written(starts.select((-F.col("slice")).alias("slice"), F.bitwise_not("comment_id").alias("comment_id"), (-F.unix_micros("at")).alias("at")), "comment-versions")
+    versions = last_in_slices(starts, "comment_id").select(
+        F.bitwise_not("comment_id").alias("comment_id"), F.timestamp_micros(-F.col("at")).alias("ingested_at"), F.timestamp_micros(-F.col("last.at")).alias("valid_to"))
     return captures.join(versions, ["comment_id", "ingested_at"]).select("comment_id", F.col("ingested_at").alias("valid_from"), "valid_to", "state.*")
 
 

@@ -50,6 +50,21 @@ def test_versions_are_told_apart_without_moving_texts(spark, monkeypatch):
     assert set(moved) == {"comment_id", "at", "digest"}
 
 
+def test_captures_are_put_in_order_once(spark, monkeypatch):
+    # Invented captures of comments with the least and greatest ids; the middle one has most of them and fills several slices.
+    ordered = []
+    frame = type(spark.range(0))
+    by_range = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda self, *by: ordered.append(by) or by_range(self, *by))
+    rows = [(comment, body, "1", None, "f", "a", None, START + dt.timedelta(minutes=i))
+            for comment, n in ((-2**63, 3), (0, 90), (2**63 - 1, 4)) for i, body in enumerate(("aab" * n)[:n])]
+    store = fresh_dir(spark, "test-history")
+    history.update_history(spark, store, spark.createDataFrame(rows, COMMENTS))
+    found = history.comment_versions(history.open_history(spark, store)).collect()
+    assert sorted(map(tuple, found), key=lambda row: row[:2]) == _versions(rows)
+    assert len(ordered) == 1
+
+
 def test_scores_follow_the_formula(spark, stop):
     texts = ["Red fox. red the", "fox", "", "the", "den den den red owl", "owl"]
     posts = spark.createDataFrame([("Twitter", i, text, None, None) for i, text in enumerate(texts)], POSTS)
