@@ -14,14 +14,16 @@ from termtrends.sources.captures import TIMED_POSTS_SQL
 def term_adoption(timed: DataFrame, stop_terms: DataFrame | None) -> DataFrame:
     """Per platform, term and month: authors using it, those who never did before, and all up to then.
 
-    An author becomes one row per term that holds the months of use, so
-    repeated uses end inside the tasks.  Deleted and missing authors and posts
-    without a readable time don't count.
+    The uses of a term by an author are sorted by month, where repeats follow
+    each other and the first use has none before it.  No task has to hold sets
+    of months or authors.  Deleted and missing authors and posts without a
+    readable time don't count.
     """
     dated = timed.where(F.col("event_time").isNotNull() & (F.col("author") != DELETED_MARKER)).select("platform", "author", utc_month("event_time").alias("month"), "text")
-    uses = terms_once(dated, stop_terms, keep=("platform", "author", "month")).groupBy("platform", "term", "author").agg(F.collect_set("month").alias("months"))
-    months = uses.select("platform", "term", F.array_min("months").alias("first"), F.explode("months").alias("month"))
-    counts = months.groupBy("platform", "term", "month").agg(F.count("*").alias("authors"), F.count_if(F.col("month") == F.col("first")).alias("new_authors"))
+    by_author = Window.partitionBy("platform", "term", "author").orderBy("month")
+    uses = terms_once(dated, stop_terms, keep=("platform", "author", "month")).withColumn("before", F.lag("month").over(by_author))
+    months = uses.where("before is null or before < month")
+    counts = months.groupBy("platform", "term", "month").agg(F.count("*").alias("authors"), F.count_if(F.col("before").isNull()).alias("new_authors"))
     so_far = Window.partitionBy("platform", "term").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return counts.withColumn("total_authors", F.sum("new_authors").over(so_far))
 
